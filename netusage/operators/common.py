@@ -1,0 +1,20 @@
+"""Small shared helpers for operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that jobs broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast-hint a dimension table after checking it is small.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
+    unhinted, so Spark plans a shuffled join for it instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
