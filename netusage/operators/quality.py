@@ -116,12 +116,39 @@ def _in_range(c: str, lo, hi) -> Column:
     return F.col(c).between(F.lit(lo), F.lit(hi))
 
 
-def _finding(cond: Column, code: str, text: Column) -> Column:
-    return F.when(cond, F.struct(F.lit(code).alias("anomaly_type"), text.alias("anomaly_description")))
+# Readable description of each finding code.
+FINDING_TEXT = {
+    "unknown_type": "event type is not one of the five known types",
+    "unknown_region": "region is not a planned region",
+    "missing_time": "event time is missing or unreadable",
+    "bad_msisdn": "number is not masked as 770, four digits, ****",
+    "bad_subtype": "event_subtype must be incoming or outgoing",
+    "unexpected_subtype": "event_subtype is not allowed for this type",
+    "bad_duration": "duration_seconds is missing or outside the range of its type",
+    "unexpected_duration": "duration_seconds is not allowed for this type",
+    "bad_data": "data_mb is missing or outside 1-500 MB",
+    "unexpected_data": "data_mb is not allowed for this type",
+    "bad_amount": "amount is missing or not a sold top-up value",
+    "unexpected_amount": "amount is not allowed for this type",
+    "bad_tower": "cell_tower_id is missing or outside 1000-9999",
+    "unexpected_tower": "cell_tower_id is not allowed for this type",
+    "field_type": "a numeric field had the wrong JSON type",
+    "undecodable": "payload is not one JSON object",
+}
+
+
+def _finding(cond: Column, code: str) -> Column:
+    return F.when(
+        cond, F.struct(F.lit(code).alias("anomaly_type"), F.lit(FINDING_TEXT[code]).alias("anomaly_description"))
+    )
 
 
-def _show(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit("null"))
+def _any_range(column: str, ranges: dict[str, tuple[int, int]]) -> Column:
+    t = F.col("event_type")
+    ok = F.lit(False)
+    for typ, (lo, hi) in ranges.items():
+        ok = ok | ((t == typ) & _in_range(column, lo, hi))
+    return ok
 
 
 def contract_findings(known_regions: Column) -> Column:
@@ -131,45 +158,28 @@ def contract_findings(known_regions: Column) -> Column:
     regions.  Codes: unknown_type, unknown_region, missing_time, bad_msisdn, and
     for a known type bad_F (required but NULL or invalid) or unexpected_F
     (forbidden but present) for F in subtype, duration, data, amount, tower.
+    Ranges are inclusive and text is compared exactly.
     """
     t = F.col("event_type")
-    known_type = t.isin(EVENT_TYPES)
+    known_type = F.coalesce(t.isin(EVENT_TYPES), F.lit(False))
     checks = [
-        _finding(~F.coalesce(known_type, F.lit(False)), "unknown_type", F.concat(F.lit("unknown event type "), _show("event_type"))),
-        _finding(~F.coalesce(known_regions, F.lit(False)), "unknown_region", F.concat(F.lit("unknown region "), _show("region"))),
-        _finding(F.col("timestamp").isNull(), "missing_time", F.lit("event time is missing or unreadable")),
-        _finding(~is_masked_msisdn("msisdn"), "bad_msisdn", F.concat(F.lit("number not masked as 770NNNN****: "), _show("msisdn"))),
+        _finding(~known_type, "unknown_type"),
+        _finding(~F.coalesce(known_regions, F.lit(False)), "unknown_region"),
+        _finding(F.col("timestamp").isNull(), "missing_time"),
+        _finding(~is_masked_msisdn("msisdn"), "bad_msisdn"),
     ]
 
-    def field_rule(name: str, column: str, required_types: list[str], valid: Column, rule: str):
-        required = t.isin(required_types)
-        present = F.col(column).isNotNull()
-        bad = required & ~F.coalesce(valid, F.lit(False))
-        unexpected = known_type & ~required & present
-        checks.append(_finding(bad, f"bad_{name}", F.concat(F.lit(f"{column} must be {rule}, got "), _show(column))))
-        checks.append(
-            _finding(unexpected, f"unexpected_{name}", F.concat(F.lit(f"{column} not allowed for "), t, F.lit(", got "), _show(column)))
-        )
-
-    field_rule("subtype", "event_subtype", SUBTYPE_TYPES, F.col("event_subtype").isin(SUBTYPES), "incoming or outgoing")
-    duration_ok = None
-    for typ, (lo, hi) in DURATION_RANGES.items():
-        cond = (t == typ) & _in_range("duration_seconds", lo, hi)
-        duration_ok = cond if duration_ok is None else duration_ok | cond
-    field_rule("duration", "duration_seconds", list(DURATION_RANGES), duration_ok, "in the range of its type")
-    data_ok = None
-    for typ, (lo, hi) in DATA_MB_RANGE.items():
-        cond = (t == typ) & _in_range("data_mb", lo, hi)
-        data_ok = cond if data_ok is None else data_ok | cond
-    field_rule("data", "data_mb", list(DATA_MB_RANGE), data_ok, "1-500 MB")
-    field_rule("amount", "amount", AMOUNT_TYPES, F.col("amount").isin([float(a) for a in RECHARGE_AMOUNTS]), "a sold top-up value")
-    tower_ok = None
-    for typ, (lo, hi) in TOWER_RANGE.items():
-        cond = (t == typ) & _in_range("cell_tower_id", lo, hi)
-        tower_ok = cond if tower_ok is None else tower_ok | cond
-    field_rule("tower", "cell_tower_id", list(TOWER_RANGE), tower_ok, "1000-9999")
-    # Field rules apply only to known types; F.when yields NULL otherwise and
-    # array_compact drops NULL entries.
+    def field_rule(name: str, column: str, required_types: list[str], valid: Column) -> None:
+        required = F.coalesce(t.isin(required_types), F.lit(False))
+        checks.append(_finding(required & ~F.coalesce(valid, F.lit(False)), f"bad_{name}"))
+        checks.append(_finding(known_type & ~required & F.col(column).isNotNull(), f"unexpected_{name}"))
+
+    field_rule("subtype", "event_subtype", SUBTYPE_TYPES, F.col("event_subtype").isin(SUBTYPES))
+    field_rule("duration", "duration_seconds", list(DURATION_RANGES), _any_range("duration_seconds", DURATION_RANGES))
+    field_rule("data", "data_mb", list(DATA_MB_RANGE), _any_range("data_mb", DATA_MB_RANGE))
+    field_rule("amount", "amount", AMOUNT_TYPES, F.col("amount").isin([float(a) for a in RECHARGE_AMOUNTS]))
+    field_rule("tower", "cell_tower_id", list(TOWER_RANGE), _any_range("cell_tower_id", TOWER_RANGE))
+    # F.when yields NULL where a rule holds; array_compact drops those entries.
     return F.array_compact(F.array(*checks))
 
 
@@ -199,12 +209,8 @@ def message_contract_violations(decoded: DataFrame, regions: DataFrame) -> DataF
     rule of :func:`contract_findings`.
     """
     checked = with_region_check(decoded, regions)
-    undecodable = F.array(
-        F.struct(F.lit("undecodable").alias("anomaly_type"), F.lit("payload is not one JSON object").alias("anomaly_description"))
-    )
-    field_type = F.array(
-        _finding(F.col("field_errors"), "field_type", F.lit("a numeric field had the wrong JSON type"))
-    )
+    undecodable = F.array(_finding(F.lit(True), "undecodable"))
+    field_type = F.array(_finding(F.col("field_errors"), "field_type"))
     rules = F.array_compact(F.concat(field_type, contract_findings(F.col("_known_region"))))
     findings = F.when(F.col("decodable"), rules).otherwise(undecodable)
     found = checked.select("partition", "offset", "event_id", "event_type", F.explode(findings).alias("f"))
