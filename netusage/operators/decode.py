@@ -65,14 +65,18 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
     ``keep`` lists record columns to carry along (default: partition, offset).
     Decoding is row-local, so it runs in the scan's tasks without a shuffle.
-    The payload is parsed in its own projection, which Spark does not inline
-    into its several uses, so each record's JSON is parsed once.
+
+    Each record's JSON is parsed once.  The decoded columns are produced by a
+    generator over a one-element array: Catalyst would otherwise push a later
+    filter on them (such as :func:`usable_events`) below the projection and
+    parse the payload a second time inside the filter.
     """
     keep = ["partition", "offset"] if keep is None else keep
     parsed = messages.select(*keep, payload_text().alias("_text")).select(
         *keep, "_text", parse_payload(F.col("_text")).alias("_payload")
     )
-    return parsed.select(*keep, *decoded_fields(F.col("_payload"), F.col("_text")))
+    fields = F.struct(*decoded_fields(F.col("_payload"), F.col("_text")))
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def usable_events(decoded: DataFrame) -> DataFrame:
