@@ -22,6 +22,7 @@ MICROS_PER_DAY = 86_400_000_000
 # optional seconds with up to six fraction digits, optional 'Z' or +-HH:MM offset.
 ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
 
 def _col(c) -> Column:
@@ -35,7 +36,9 @@ def parse_iso_timestamp(text) -> Column:
     time, gives NULL instead of an error.
     """
     s = _col(text)
-    zoned = F.when(s.rlike(_ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    # Spark's cast needs seconds; "HH:MM" alone gets ":00".
+    with_seconds = F.regexp_replace(s, _NO_SECONDS, "$1:00$2")
+    zoned = F.when(s.rlike(_ZONE_SUFFIX), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 

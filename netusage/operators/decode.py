@@ -45,12 +45,13 @@ def decoded_fields(parsed: Column, text: Column) -> list[Column]:
     any_field = F.greatest(*[p[f].isNotNull() for f in EVENT_FIELDS])
     # A payload Spark could not read at all comes back with every field NULL and
     # the corrupt marker set; an object whose only fields were of the wrong type
-    # looks the same, so only then is the text checked for being an object.
+    # looks the same, so only then is the text parsed again, as a map of any
+    # values, to tell whether it is one JSON object.
     decodable = (
         F.when(p.isNull(), F.lit(False))
         .when(p[CORRUPT_COLUMN].isNull(), F.lit(True))
         .when(any_field, F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
+        .otherwise(F.from_json(text, "map<string,string>", JSON_OPTIONS).isNotNull())
     )
     field_errors = decodable & p[CORRUPT_COLUMN].isNotNull()
     out = [decodable.alias("decodable"), field_errors.alias("field_errors")]
