@@ -11,14 +11,14 @@ from netusage.schema import ARCHIVE_COLUMNS, EVENT_FIELDS
 def first_arrivals(decoded: DataFrame) -> DataFrame:
     """One decoded event per event_id: the earliest arrival, then partition, then offset.
 
-    ``decoded`` holds decodable records with ``arrival``, ``partition`` and
-    ``offset``.  The choice is a ``min`` over (arrival, partition, offset,
-    fields), aggregated partially before the shuffle.
+    ``decoded`` holds records with ``decodable``, ``arrival``, ``partition``
+    and ``offset``; see :func:`netusage.operators.quality.keep_first`.
     """
+    from netusage.operators.quality import keep_first
+
     rows = decoded.where(F.col("decodable") & F.col("event_id").isNotNull())
-    key = F.struct(F.col("arrival"), F.col("partition"), F.col("offset"), *[F.col(c) for c in EVENT_FIELDS])
-    best = rows.groupBy("event_id").agg(F.min(key).alias("_first"))
-    return best.select(*[F.col(f"_first.{c}").alias(c) for c in EVENT_FIELDS])
+    first = keep_first(rows, ["event_id"], [F.col("arrival"), F.col("partition"), F.col("offset")])
+    return first.select(*EVENT_FIELDS)
 
 
 def unseen_events(source: DataFrame, archive: DataFrame) -> DataFrame:

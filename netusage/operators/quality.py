@@ -8,7 +8,7 @@ gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.text import is_masked_msisdn
@@ -29,8 +29,16 @@ from netusage.schema import (
 # ---------------------------------------------------------------- archive keys
 
 
-def _nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
+def keep_first(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    """The first row of every key group by ``order``.
+
+    Planned as ``row_number() = 1``, which Spark executes with a partial
+    group limit before the shuffle: every task keeps one row per key, so even
+    a key holding a third of all rows reaches the final task as at most one row
+    per input task.
+    """
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:
@@ -38,16 +46,10 @@ def deduplicate_events(events: DataFrame) -> DataFrame:
 
     The kept row has the earliest ``created_at``, then the earliest event time
     (NULL last), then the smallest remaining fields in order (NULL last, text by
-    code points).  Identical rows collapse to one.  Implemented as a ``min``
-    over a struct whose field order is the preference order, which Spark
-    aggregates partially before the shuffle.
+    code points).  Identical rows collapse to one.
     """
-    order = [F.col("created_at")] + _nulls_last("timestamp")
-    for c in EVENT_FIELDS[1:9]:
-        order += _nulls_last(c)
-    key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], *[F.col(c) for c in ARCHIVE_COLUMNS])
-    best = events.groupBy("event_id").agg(F.min(key).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in ARCHIVE_COLUMNS])
+    order = [F.col("created_at").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ["timestamp"] + EVENT_FIELDS[1:9]]
+    return keep_first(events.select(*ARCHIVE_COLUMNS), ["event_id"], order)
 
 
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
