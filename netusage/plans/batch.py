@@ -11,6 +11,8 @@ from netusage.operators.decode import DECODED_COLUMNS, decode_messages, usable_e
 from netusage.operators.metrics import window_metrics
 from netusage.operators.quality import deduplicate_events, drop_metric_replays, quarantine
 from netusage.operators.reports import latest_day
+from netusage.session import run_folder
+from netusage.sources.sinks import publish_messages_to_folder, write_quarantine
 from netusage.sources.tables import between_days, read_table
 
 
@@ -31,14 +33,28 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(_messages(spark, data_dir)).select("partition", "offset", *DECODED_COLUMNS)
 
 
+def encode_events(events: DataFrame) -> DataFrame:
+    """Events as JSON topic messages: (event_id, value)."""
+    return events.select("event_id", event_json().alias("value"))
+
+
 def encoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived event as a JSON topic message: (event_id, value)."""
-    return _events(spark, data_dir).select("event_id", event_json().alias("value"))
+    """Publish every archived event as an unkeyed JSON record to a topic folder; return (event_id, value).
+
+    The messages are written once, with their event id kept alongside for
+    tracing, and the returned rows are read back from what was written.
+    """
+    folder = f"{run_folder(spark, 'publish')}/messages"
+    encoded = encode_events(_events(spark, data_dir))
+    publish_messages_to_folder(encoded, folder, keep=["event_id"])
+    return spark.read.parquet(folder).select("event_id", F.col("value").cast("string").alias("value"))
 
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records that cannot feed the metrics, with the reason and raw payload."""
-    return quarantine(_messages(spark, data_dir))
+    """Write the topic records that cannot feed the metrics to the quarantine table; return them."""
+    folder = f"{run_folder(spark, 'quarantine')}/quarantine"
+    write_quarantine(quarantine(_messages(spark, data_dir)), folder)
+    return spark.read.parquet(folder).select("partition", "offset", "arrival", "reason", "payload")
 
 
 def minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

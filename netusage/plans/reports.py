@@ -11,6 +11,9 @@ from netusage.operators import approx, checks, mix, quality
 from netusage.operators import reports as report_ops
 from netusage.operators.common import bounded_broadcast
 from netusage.operators.spikes import spike_alerts
+from netusage.schema import ARCHIVE_COLUMNS
+from netusage.session import run_folder
+from netusage.sources.sinks import append_anomalies, write_archive
 from netusage.sources.tables import read_table
 
 # Report days and check ranges used when a caller gives none.
@@ -72,8 +75,10 @@ def result_validation(
 
 
 def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed event archive: one row per event_id, the first load kept."""
-    return quality.deduplicate_events(read_table(spark, data_dir, "usage_events"))
+    """Write the keyed event archive (one row per event_id, the first load kept) and return it."""
+    archive = f"{run_folder(spark, 'event-archive')}/events"
+    write_archive(quality.deduplicate_events(read_table(spark, data_dir, "usage_events")), archive)
+    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +97,11 @@ def duplicate_daily_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One finding per archived event and broken contract rule."""
-    return quality.contract_violations(read_table(spark, data_dir, "usage_events"), _regions(spark, data_dir))
+    """Append one finding per archived event and broken contract rule to the anomalies table; return them."""
+    findings = quality.contract_violations(read_table(spark, data_dir, "usage_events"), _regions(spark, data_dir))
+    table = f"{run_folder(spark, 'contract-check')}/anomalies"
+    append_anomalies(findings, table)
+    return spark.read.parquet(table).select("event_id", "event_type", "anomaly_type", "anomaly_description")
 
 
 def message_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +140,8 @@ def approx_distinct_numbers_by_region_day(spark: SparkSession, data_dir: str) ->
 
 
 def traffic_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes whose traffic jumps sharply above normal for their type and region."""
-    return spike_alerts(read_table(spark, data_dir, "real_time_metrics"))
+    """Append alerts for minutes whose traffic jumps sharply above normal to the anomalies table; return them."""
+    alerts = spike_alerts(read_table(spark, data_dir, "real_time_metrics"))
+    table = f"{run_folder(spark, 'spike-alerts')}/anomalies"
+    append_anomalies(alerts, table)
+    return spark.read.parquet(table)

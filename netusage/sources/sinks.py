@@ -52,12 +52,22 @@ def write_quarantine(records: DataFrame, path: str) -> None:
     records.write.mode("append").partitionBy("reason").parquet(path)
 
 
-def publish_messages_to_folder(encoded: DataFrame, path: str) -> None:
-    """Write encoded events as unkeyed topic records (key NULL, value UTF-8 JSON) to a folder."""
-    records = encoded.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+def publish_messages_to_folder(encoded: DataFrame, path: str, keep: list[str] | None = None) -> None:
+    """Write encoded events as unkeyed topic records (key NULL, value UTF-8 JSON) to a folder.
+
+    ``keep`` names extra columns stored beside each record (for tracing).
+    """
+    records = encoded.select(
+        *(keep or []), F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
     records.write.mode("append").parquet(path)
 
 
+def write_archive(events: DataFrame, path: str) -> None:
+    """Write the keyed event archive (one row per event_id) as a new table."""
+    events.write.mode("errorifexists").parquet(path)
+
+
 def publish_messages_to_kafka(encoded: DataFrame, servers: str, topic: str) -> None:
     """Send encoded events to a Kafka topic as unkeyed records.
 
