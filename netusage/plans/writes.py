@@ -105,8 +105,15 @@ def metrics_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_archive(spark: SparkSession, decoded: DataFrame, archive_path: str) -> None:
-    """Insert decoded events whose event_id the archive lacks; existing rows are never touched."""
-    new = unseen_events(first_arrivals(decoded), spark.read.parquet(archive_path))
+    """Insert decoded events whose event_id the archive lacks; existing rows are never touched.
+
+    The source (first arrival per event_id) is staged once in the shared
+    folder, so the merge's size check and join read it instead of decoding
+    the records again.
+    """
+    staged = f"{run_folder(spark, 'archive-merge-source')}/source"
+    first_arrivals(decoded).write.parquet(staged)
+    new = unseen_events(spark.read.parquet(staged), spark.read.parquet(archive_path))
     new.write.mode("append").parquet(archive_path)
 
 
