@@ -11,7 +11,8 @@ def to_rounded_decimal(value, places: int, precision: int = 20) -> Column:
 
     Spark converts a double to decimal through its decimal text, so 1.00005
     becomes 1.0001 as its printed form suggests, not 1.0000 as its binary value
-    would.  NULL stays NULL.
+    would.  NULL stays NULL, and so does a value too large for the type
+    (instead of failing the job under ANSI mode).
     """
     c = F.col(value) if isinstance(value, str) else value
-    return c.cast(f"decimal({precision},{places})")
+    return c.try_cast(f"decimal({precision},{places})")

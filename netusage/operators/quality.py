@@ -93,10 +93,15 @@ def duplicate_metric_keys(metrics: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key combinations that occur in more than one row (NULLs equal), with their row count ``rows``."""
+    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return out.where(F.col("rows") >= 2)
+
+
 def duplicate_daily_keys(stats: DataFrame) -> DataFrame:
     """(date, event_type, region) keys of the daily table that occur more than once (NULLs equal)."""
-    out = stats.groupBy("date", "event_type", "region").agg(F.count(F.lit(1)).alias("rows"))
-    return out.where(F.col("rows") >= 2)
+    return duplicate_keys(stats, ["date", "event_type", "region"])
 
 
 def drop_metric_replays(metrics: DataFrame) -> DataFrame:

@@ -159,3 +159,14 @@ def test_dedup_stream_keeps_one_per_event_id(spark, folders):
     ids = sorted(r.event_id for r in spark.read.parquet(folders["out"]).collect())
     assert ids == ["s1", "s2"]
     assert uuid  # distinct folders per test come from tempfile
+
+
+def test_command_line_processes_a_folder_once(spark, folders):
+    from netusage.streaming.jobs import main
+
+    msgs = messages_df(spark, [_payload(1, "10:00:05"), _payload(2, "10:05:00")], ["2025-11-09 10:06:00"] * 2)
+    msgs.write.parquet(folders["input"])
+    code = main(["--folder", folders["input"], "--metrics", folders["out"], "--checkpoint", folders["checkpoint"], "--once"])
+    assert code == 0
+    rows = spark.read.parquet(folders["out"]).collect()
+    assert [(r.window_start.strftime("%H:%M"), r.event_count) for r in rows] == [("10:00", 1)]
