@@ -22,8 +22,10 @@ from netusage.schema import CORRUPT_COLUMN, EVENT_FIELDS, PAYLOAD_SCHEMA
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    # Strict JSON: Spark accepts single-quoted strings unless told otherwise.
+    # Strict JSON: Spark accepts single-quoted strings and NaN/Infinity (also
+    # as strings in numeric fields) unless told otherwise.
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 DECODED_COLUMNS = ["decodable", "field_errors"] + EVENT_FIELDS
@@ -47,8 +49,9 @@ def decoded_fields(parsed: Column, text: Column) -> list[Column]:
     # the corrupt marker set; an object whose only fields were of the wrong type
     # looks the same, so only then is the text parsed again, as a map of any
     # values, to tell whether it is one JSON object.
+    # The reader stops after the first object, so text after it is checked here.
     decodable = (
-        F.when(p.isNull(), F.lit(False))
+        F.when(p.isNull() | ~text.rlike(r"\}\s*$"), F.lit(False))
         .when(p[CORRUPT_COLUMN].isNull(), F.lit(True))
         .when(any_field, F.lit(True))
         .otherwise(F.from_json(text, "map<string,string>", JSON_OPTIONS).isNotNull())

@@ -126,3 +126,18 @@ def test_encoded_json_shape(spark):
     (value,) = df.select(event_json().alias("v")).first()
     assert value.startswith('{"event_id":"e1","msisdn":null,')
     assert '"timestamp":"2025-11-09T10:00:05.000000Z"' in value
+
+
+def test_strict_json_edges(spark):
+    rows = _decode(
+        spark,
+        [
+            '{"event_id": "a"} trailing text',
+            '{"event_id": "a",}',
+            '{"data_mb": NaN}',
+            dict(BASE, data_mb="NaN"),
+            ' {"event_id": "a"}\n',
+        ],
+    )
+    assert [r.decodable for r in rows] == [False, False, False, True, True]
+    assert rows[3].data_mb is None and rows[3].field_errors
