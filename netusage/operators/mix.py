@@ -34,14 +34,22 @@ def _observed(events: DataFrame, by: list[str]) -> DataFrame:
 
 def _mix(events: DataFrame, weights: DataFrame, by: list[str]) -> DataFrame:
     observed = _observed(events, by)
-    expected = bounded_broadcast(_expected(weights))
-    # Every listed value appears for every group of ``by``, with 0 events if unseen.
-    groups = observed.select(*by, "dimension").distinct()
-    planned = groups.join(expected.select("dimension", "value"), "dimension").withColumn("events", F.lit(0).cast("long"))
-    rows = observed.unionByName(planned).groupBy(*by, "dimension", "value").agg(F.sum("events").cast("long").alias("events"))
+    # Every listed value appears for every group of ``by``, with 0 events if unseen:
+    # the first observed row of each (group, dimension) also carries a zero row per
+    # listed value, so the events are scanned and aggregated once.
+    listed = bounded_broadcast(weights.groupBy("dimension").agg(F.collect_set("value").alias("_listed")))
+    first = F.row_number().over(Window.partitionBy(*by, "dimension").orderBy(F.col("value").asc_nulls_first())) == 1
+    own = F.array(F.struct(F.col("value").alias("v"), F.col("events").alias("n")))
+    zeros = F.transform(
+        F.coalesce("_listed", F.array().cast("array<string>")),
+        lambda v: F.struct(v.alias("v"), F.lit(0).cast("long").alias("n")),
+    )
+    carried = observed.join(listed, "dimension", "left").withColumn("_first", first)
+    rows = carried.select(*by, "dimension", F.explode(F.when(F.col("_first"), F.concat(own, zeros)).otherwise(own)).alias("r"))
+    merged = rows.groupBy(*by, "dimension", F.col("r.v").alias("value")).agg(F.sum("r.n").cast("long").alias("events"))
     total = F.sum("events").over(Window.partitionBy(*by, "dimension"))
-    shares = rows.withColumn("share", F.try_divide(F.col("events").cast("double"), total))
-    out = shares.join(expected, ["dimension", "value"], "left")
+    shares = merged.withColumn("share", F.try_divide(F.col("events").cast("double"), total))
+    out = shares.join(bounded_broadcast(_expected(weights)), ["dimension", "value"], "left")
     return out.select(*by, "dimension", "value", "events", "share", "expected_share")
 
 
