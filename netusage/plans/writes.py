@@ -74,24 +74,39 @@ def nightly_daily_run(
     return result.summary
 
 
+COMPACTED_BATCH = -1
+
+
 def compact_metric_replays(spark: SparkSession, table_path: str) -> list[dt.date]:
     """Remove replayed writes from a date-partitioned metrics table, rewriting only affected days.
 
     The affected days are found with one aggregation; their cleaned rows are
     written to a staging table first (a table cannot be overwritten while it is
-    read), then swapped in with dynamic partition overwrite.  Returns the days
-    rewritten; a clean table is left alone.
+    read), then swapped in.  A plain ``date=`` table gets the days replaced with
+    dynamic partition overwrite.  A table written by the minute-metrics stream
+    (``date=/batch_id=``) keeps its layout: each cleaned day becomes the single
+    ``batch_id=-1`` partition of its date.  Returns the days rewritten; a clean
+    table is left alone.
     """
     table = spark.read.parquet(table_path)
     content = [c for c in METRIC_COLUMNS if c != "processed_at"]
     repeated = table.groupBy("date", *content).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    days = [r["date"] for r in repeated.select("date").distinct().collect()]
+    days = sorted(r["date"] for r in repeated.select("date").distinct().collect())
     if not days:
         return []
     cleaned = drop_metric_replays(table.where(F.col("date").isin(days))).withColumn("date", utc_date("window_start"))
     staging = run_folder(spark, "metrics-compaction")
     write_table(cleaned, staging, ["date"])
-    replace_partitions(spark.read.parquet(staging), table_path, ["date"])
+    staged = spark.read.parquet(staging)
+    if "batch_id" not in table.columns:
+        replace_partitions(staged, table_path, ["date"])
+    else:
+        for day in days:
+            rows = staged.where(F.col("date") == F.lit(day)).drop("date")
+            rows = rows.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("long"))
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(
+                f"{table_path.rstrip('/')}/date={day.isoformat()}"
+            )
     log.info("compacted replays on %d days", len(days))
     return days
 

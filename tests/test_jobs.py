@@ -108,3 +108,24 @@ def test_archive_merge_inserts_only_unseen_ids_and_reruns_to_nothing(spark, sf00
     messages = spark.read.parquet(f"{sf001}/usage_messages.parquet").withColumnRenamed("timestamp", "arrival")
     writes.merge_into_archive(spark, decode_messages(messages, keep=["partition", "offset", "arrival"]), f"{folder}/events")
     assert spark.read.parquet(f"{folder}/events").count() == merged.count()
+
+
+def test_compaction_keeps_the_stream_table_layout(spark):
+    from netusage.sources.sinks import write_batch_idempotently
+    from tests.helpers import ts
+
+    path = _folder() + "/metrics"
+    row = (ts("2025-11-09 10:00:00"), ts("2025-11-09 10:01:00"), "call", 3, 90, None, None, "Zhelken")
+    other = (ts("2025-11-10 10:00:00"), ts("2025-11-10 10:01:00"), "sms", 1, None, None, None, "Zhelken")
+    schema = "window_start timestamp, window_end timestamp, event_type string, event_count bigint, total_duration bigint, total_data_mb double, total_amount double, region string, processed_at timestamp"
+    first = spark.createDataFrame([row + (ts("2025-11-09 10:03:00"),), other + (ts("2025-11-10 10:03:00"),)], schema)
+    replay = spark.createDataFrame([row + (ts("2025-11-09 12:00:00"),)], schema)  # a replayed write, made up
+    for batch_id, df in ((1, first), (2, replay)):
+        write_batch_idempotently(df.withColumn("date", utc_date("window_start")), batch_id, path, ["date"])
+    assert writes.compact_metric_replays(spark, path) == [dt.date(2025, 11, 9)]
+    table = spark.read.parquet(path)
+    assert table.count() == 2
+    kept = table.where(F.col("date") == F.lit(dt.date(2025, 11, 9))).first()
+    assert kept.processed_at == dt.datetime(2025, 11, 9, 10, 3) and kept.batch_id == writes.COMPACTED_BATCH
+    assert table.where(F.col("date") == F.lit(dt.date(2025, 11, 10))).first().batch_id == 1
+    assert writes.compact_metric_replays(spark, path) == []
