@@ -63,7 +63,7 @@ def test_daily_laws(spark, seed):
         )
         want[(d, "most_active", top[0], cnt)] += 1
     assert got == want
-    assert Counter(r.date for r in stats if r.event_type == "most_active" and r.region != "ALL") == Counter(best.keys())
+    assert Counter(r.date for r in stats if r.event_type == "most_active") == Counter(best.keys())
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
