@@ -21,8 +21,6 @@ MICROS_PER_DAY = 86_400_000_000
 # ISO-8601 date-time accepted on the wire: date, 'T' or space, hours and minutes,
 # optional seconds with up to six fraction digits, optional 'Z' or +-HH:MM offset.
 ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-_NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
 
 def _col(c) -> Column:
@@ -33,12 +31,17 @@ def parse_iso_timestamp(text) -> Column:
     """Parse ISO-8601 text to a timestamp; text without a zone is UTC.
 
     Anything that is not of the accepted shape, or names an impossible date or
-    time, gives NULL instead of an error.
+    time, gives NULL instead of an error.  Once the shape is validated by one
+    regular expression, the zone and the seconds are found by position.
     """
     s = _col(text)
-    # Spark's cast needs seconds; "HH:MM" alone gets ":00".
-    with_seconds = F.regexp_replace(s, _NO_SECONDS, "$1:00$2")
-    zoned = F.when(s.rlike(_ZONE_SUFFIX), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    # Positions are 1-based: "YYYY-MM-DDTHH:MM" is 16 characters; seconds follow as ":SS".
+    with_seconds = F.when(
+        F.substring(s, 17, 1) == ":", s
+    ).otherwise(F.concat(F.substring(s, 1, 16), F.lit(":00"), F.substring(s, 17, 6)))
+    zoned = F.when(s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-"), with_seconds).otherwise(
+        F.concat(with_seconds, F.lit("Z"))
+    )
     return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 

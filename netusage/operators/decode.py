@@ -49,9 +49,11 @@ def decoded_fields(parsed: Column, text: Column) -> list[Column]:
     # the corrupt marker set; an object whose only fields were of the wrong type
     # looks the same, so only then is the text parsed again, as a map of any
     # values, to tell whether it is one JSON object.
-    # The reader stops after the first object, so text after it is checked here.
+    # The reader stops after the first object, so text after it is checked here
+    # (the regex only runs for the rare payloads not ending in a brace).
+    ends_with_object = text.endswith("}") | text.rlike(r"\}\s*$")
     decodable = (
-        F.when(p.isNull() | ~text.rlike(r"\}\s*$"), F.lit(False))
+        F.when(p.isNull() | ~ends_with_object, F.lit(False))
         .when(p[CORRUPT_COLUMN].isNull(), F.lit(True))
         .when(any_field, F.lit(True))
         .otherwise(F.from_json(text, "map<string,string>", JSON_OPTIONS).isNotNull())
