@@ -18,3 +18,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def require_small(df: DataFrame, what: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Check that a plan or dimension table has at most ``max_rows`` rows; return it broadcast-hinted.
+
+    Used where the table is by nature small (a traffic plan, a region list) and
+    an operator gathers it per key, so a larger table is an input error rather
+    than something to plan around.
+    """
+    if df.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows")
+    return F.broadcast(df)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.time import daily_load_total, local_hour, time_band, utc_date
-from netusage.operators.common import bounded_broadcast
+from netusage.operators.common import require_small
 
 DIMENSIONS = ["region", "event_type"]
 
@@ -37,7 +37,8 @@ def _mix(events: DataFrame, weights: DataFrame, by: list[str]) -> DataFrame:
     # Every listed value appears for every group of ``by``, with 0 events if unseen:
     # the first observed row of each (group, dimension) also carries a zero row per
     # listed value, so the events are scanned and aggregated once.
-    listed = bounded_broadcast(weights.groupBy("dimension").agg(F.collect_set("value").alias("_listed")))
+    weights = require_small(weights, "traffic plan")
+    listed = F.broadcast(weights.groupBy("dimension").agg(F.collect_set("value").alias("_listed")))
     first = F.row_number().over(Window.partitionBy(*by, "dimension").orderBy(F.col("value").asc_nulls_first())) == 1
     own = F.array(F.struct(F.col("value").alias("v"), F.col("events").alias("n")))
     zeros = F.transform(
@@ -49,7 +50,7 @@ def _mix(events: DataFrame, weights: DataFrame, by: list[str]) -> DataFrame:
     merged = rows.groupBy(*by, "dimension", F.col("r.v").alias("value")).agg(F.sum("r.n").cast("long").alias("events"))
     total = F.sum("events").over(Window.partitionBy(*by, "dimension"))
     shares = merged.withColumn("share", F.try_divide(F.col("events").cast("double"), total))
-    out = shares.join(bounded_broadcast(_expected(weights)), ["dimension", "value"], "left")
+    out = shares.join(F.broadcast(_expected(weights)), ["dimension", "value"], "left")
     return out.select(*by, "dimension", "value", "events", "share", "expected_share")
 
 
