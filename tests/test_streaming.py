@@ -170,3 +170,15 @@ def test_command_line_processes_a_folder_once(spark, folders):
     assert code == 0
     rows = spark.read.parquet(folders["out"]).collect()
     assert [(r.window_start.strftime("%H:%M"), r.event_count) for r in rows] == [("10:00", 1)]
+
+
+def test_minute_stream_can_drop_repeated_ids_before_aggregating(spark, folders):
+    p = _payload(1, "10:00:05")
+    msgs = messages_df(spark, [p, p, _payload(2, "10:00:06"), _payload(3, "10:05:00")], ["2025-11-09 10:06:00"] * 4)
+    msgs.write.parquet(folders["input"])
+    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
+    q = start_minute_metrics_stream(message_stream_from_folder(spark, folders["input"]), folders["out"], settings, dedupe_event_ids=True)
+    q.awaitTermination()
+    assert q.exception() is None
+    rows = spark.read.parquet(folders["out"]).collect()
+    assert [(r.window_start.strftime("%H:%M"), r.event_count) for r in rows] == [("10:00", 2)]
