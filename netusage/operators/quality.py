@@ -56,20 +56,22 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Event ids loaded more than once, with copies, content variants and load span.
 
     ``variants`` counts distinct combinations of the nine other event fields
-    (NULLs equal), so 1 means plain reloads.  Two aggregation steps: per
-    (id, content) then per id, each with a partial aggregate.
+    (NULLs equal), so 1 means plain reloads.  Repeats are rare, so the ids
+    are first counted with a narrow (event_id, created_at) aggregation; only
+    the rows of repeated ids are then grouped by content.  Both steps
+    aggregate partially before their shuffles.
     """
     content = EVENT_FIELDS[1:]
-    per_variant = events.groupBy("event_id", *content).agg(
-        F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi")
+    per_id = events.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("created_at").alias("first_created"),
+        F.max("created_at").alias("last_created"),
+    ).where(F.col("copies") >= 2)
+    repeated = events.join(per_id.select("event_id"), "event_id", "left_semi")
+    variants = repeated.groupBy("event_id", *content).agg(F.lit(1).alias("_one")).groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("variants")
     )
-    per_id = per_variant.groupBy("event_id").agg(
-        F.sum("n").cast("long").alias("copies"),
-        F.count(F.lit(1)).alias("variants"),
-        F.min("lo").alias("first_created"),
-        F.max("hi").alias("last_created"),
-    )
-    return per_id.where(F.col("copies") >= 2)
+    return per_id.join(variants, "event_id").select("event_id", "copies", "variants", "first_created", "last_created")
 
 
 def duplicate_metric_keys(metrics: DataFrame) -> DataFrame:

@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.time import minute_start
+from netusage.operators.common import bounded_broadcast
 from netusage.operators.metrics import window_metrics
 
 DEFAULT_TRIGGER_SECONDS = 30
+# Batch watermarks broadcast to every task: five years of 30-second batches.
+MAX_BATCHES_BROADCAST = 5 * 366 * 2880
 DEFAULT_DELAY_SECONDS = 120
 WINDOW_SECONDS = 60
 
@@ -74,7 +77,9 @@ def classify_lateness(
     ``late`` is true when the record's minute window ends at or before the
     watermark in force for its arrival batch.
     """
-    marks = batch_watermarks(events, arrival, trigger_seconds, delay_seconds)
+    # One row per arrival batch (bounded by the time span, not the data): broadcast
+    # it so that a burst batch holding many records is not gathered into one task.
+    marks = bounded_broadcast(batch_watermarks(events, arrival, trigger_seconds, delay_seconds), MAX_BATCHES_BROADCAST)
     tagged = events.withColumn("batch", _batch_of(arrival, trigger_seconds)).join(marks, "batch")
     window_start = minute_start("timestamp")
     window_end = window_start + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
