@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.functions.time import utc_date
-from netusage.operators.checks import NoInputError, availability, validation_summary, warn_empty_days
+from netusage.operators.checks import availability, validation_summary, warn_empty_days
 from netusage.operators.daily import daily_stats
-from netusage.schema import DAILY_COLUMNS, DAILY_SCHEMA
+from netusage.schema import DAILY_SCHEMA
 from netusage.sources.sinks import replace_partitions
 from netusage.sources.tables import between_days, read_metrics
 
@@ -157,9 +157,7 @@ if __name__ == "__main__":
 
 
 __all__ = [
-    "DAILY_COLUMNS",
     "NightlyResult",
-    "NoInputError",
     "backfill_days",
     "main",
     "parse_run_date",
