@@ -182,3 +182,21 @@ def test_minute_stream_can_drop_repeated_ids_before_aggregating(spark, folders):
     assert q.exception() is None
     rows = spark.read.parquet(folders["out"]).collect()
     assert [(r.window_start.strftime("%H:%M"), r.event_count) for r in rows] == [("10:00", 2)]
+
+
+def test_far_future_event_times_can_be_kept_from_the_watermark(spark, folders):
+    # One made-up record claims an event time a day ahead of its arrival.
+    msgs = messages_df(
+        spark,
+        [_payload(1, "10:00:05"), json.dumps(dict(json.loads(_payload(2, "10:00:06")), timestamp="2025-11-10T10:00:06Z")),
+         _payload(3, "10:05:00")],
+        ["2025-11-09 10:06:00"] * 3,
+    )
+    msgs.write.parquet(folders["input"])
+    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
+    q = start_minute_metrics_stream(
+        message_stream_from_folder(spark, folders["input"]), folders["out"], settings, max_ahead_of_arrival="10 minutes"
+    )
+    q.awaitTermination()
+    rows = spark.read.parquet(folders["out"]).collect()
+    assert [(r.window_start.strftime("%m-%d %H:%M"), r.event_count) for r in rows] == [("11-09 10:00", 1)]
