@@ -155,3 +155,29 @@ def test_spike_alerts_match_brute_force(spark):
     minutes = pdf.groupby(["t", "event_type", "region"], dropna=False, as_index=False)["event_count"].sum()
     want = _brute_force_spikes(minutes)
     assert got == want and len(want) == 2
+
+
+def test_watermark_delay_profile_against_exact_values(spark, sf001):
+    import numpy as np
+
+    from netusage.plans.streams import watermark_delay_profile
+    from netusage.operators.decode import decode_messages, usable_events
+
+    got = {r.date: r for r in watermark_delay_profile(spark, sf001).collect()}
+    messages = spark.read.parquet(f"{sf001}/usage_messages.parquet").withColumnRenamed("timestamp", "arrival")
+    usable = usable_events(decode_messages(messages, keep=["arrival"]))
+    pdf = usable.select(
+        F.to_date("timestamp").alias("date"),
+        ((F.unix_micros("arrival") - F.unix_micros("timestamp")) / 1e6).alias("lag"),
+    ).toPandas()
+    assert set(got) == set(pdf["date"])
+    for day, g in pdf.groupby("date"):
+        row = got[day]
+        lags = g["lag"].to_numpy()
+        assert row.records == len(lags)
+        assert row.max_lag_seconds == lags.max()
+        assert abs(row.share_over_delay - (lags > 120).mean()) < 1e-12
+        assert abs(row.share_ahead - (lags < 0).mean()) < 1e-12
+        for q, v in ((0.5, row.p50_lag_seconds), (0.95, row.p95_lag_seconds), (0.99, row.p99_lag_seconds)):
+            assert (lags < v).mean() <= q + 0.01 and (lags <= v).mean() >= q - 0.01
+        assert np.isfinite(row.p50_lag_seconds)
