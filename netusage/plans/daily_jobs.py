@@ -133,23 +133,38 @@ def run_nightly(spark: SparkSession, metrics_path: str, table_path: str, first:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Command line: ``python -m netusage.plans.daily_jobs --date YYYY-MM-DD --metrics PATH --table PATH``."""
-    parser = argparse.ArgumentParser(description="Roll one day of minute metrics into the daily statistics table.")
-    parser.add_argument("--date", required=True, help="UTC day to roll up, YYYY-MM-DD")
+    """Command line for the daily rollup.
+
+    ``--date D`` rolls up one UTC day; ``--from D1 --to D2`` runs the nightly
+    gate/rollup/validation over a range and exits with status 1 when any day
+    had no input (after doing the others).  Malformed dates are rejected.
+    """
+    parser = argparse.ArgumentParser(description="Roll minute metrics into the daily statistics table.")
+    parser.add_argument("--date", help="UTC day to roll up, YYYY-MM-DD")
+    parser.add_argument("--from", dest="first", help="first day of a nightly run, YYYY-MM-DD")
+    parser.add_argument("--to", dest="last", help="last day of a nightly run, YYYY-MM-DD")
     parser.add_argument("--metrics", required=True, help="minute metrics table (Parquet)")
     parser.add_argument("--table", required=True, help="daily statistics table (Parquet, partitioned by date)")
     args = parser.parse_args(argv)
     try:
-        day = parse_run_date(args.date)
+        if args.date:
+            first = last = parse_run_date(args.date)
+        elif args.first and args.last:
+            first, last = parse_run_date(args.first), parse_run_date(args.last)
+        else:
+            parser.error("give --date, or --from and --to")
     except ValueError as err:
         parser.error(str(err))
+    if last < first:
+        parser.error("--to is before --from")
     logging.basicConfig(level=logging.INFO)
-    spark = SparkSession.builder.appName(f"daily-stats-{day}").getOrCreate()
-    try:
-        run_daily_job(spark, args.metrics, args.table, day)
-    finally:
-        spark.stop()
-    return 0
+    spark = SparkSession.builder.appName(f"daily-stats-{first}-{last}").getOrCreate()
+    if args.date:
+        run_daily_job(spark, args.metrics, args.table, first)
+        return 0
+    result = run_nightly(spark, args.metrics, args.table, first, last)
+    result.summary.show(400, truncate=False)
+    return 0 if result.ok else 1
 
 
 if __name__ == "__main__":

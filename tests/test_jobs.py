@@ -129,3 +129,24 @@ def test_compaction_keeps_the_stream_table_layout(spark):
     assert kept.processed_at == dt.datetime(2025, 11, 9, 10, 3) and kept.batch_id == writes.COMPACTED_BATCH
     assert table.where(F.col("date") == F.lit(dt.date(2025, 11, 10))).first().batch_id == 1
     assert writes.compact_metric_replays(spark, path) == []
+
+
+def test_command_line_runs_one_day_and_a_range(spark, sf001):
+    table, metrics = _staged(spark, sf001)
+    day = latest_day(spark.read.parquet(metrics))
+    assert daily_jobs.main(["--date", day.isoformat(), "--metrics", metrics, "--table", table]) == 0
+    assert read_daily_table(spark, table).where(F.col("date") == F.lit(day)).count() > 0
+    status = daily_jobs.main(["--from", "2025-11-01", "--to", "2025-11-30", "--metrics", metrics, "--table", table])
+    gate = availability(spark.read.parquet(metrics), dt.date(2025, 11, 1), dt.date(2025, 11, 30))
+    assert status == (0 if gate.where("NOT available").count() == 0 else 1)
+    with pytest.raises(SystemExit):
+        daily_jobs.main(["--from", "2025-11-30", "--to", "2025-11-01", "--metrics", metrics, "--table", table])
+
+
+def test_day_read_prunes_partitions(spark, sf001):
+    from netusage.sources.tables import read_metrics
+
+    _, metrics = _staged(spark, sf001)
+    df = read_metrics(spark, metrics, dt.date(2025, 11, 15))
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(date" in plan and "2025-11-15" in plan
