@@ -150,3 +150,20 @@ def test_day_read_prunes_partitions(spark, sf001):
     df = read_metrics(spark, metrics, dt.date(2025, 11, 15))
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(date" in plan and "2025-11-15" in plan
+
+
+def test_failed_replacement_leaves_the_table_as_it_was(spark, sf001):
+    from netusage.plans.daily_jobs import replace_days
+
+    table, metrics = _staged(spark, sf001)
+    snap = _snapshot(read_daily_table(spark, table))
+    stats = daily_stats(spark.read.parquet(metrics))
+    day = latest_day(spark.read.parquet(metrics))
+    # Fail the tasks writing one date, after the others may have written theirs.
+    broken = stats.withColumn(
+        "total_events",
+        F.when(F.col("date") == F.lit(day), F.raise_error(F.lit("injected failure"))).otherwise(F.col("total_events")),
+    )
+    with pytest.raises(Exception):
+        replace_days(broken, table)
+    assert _snapshot(read_daily_table(spark, table)) == snap

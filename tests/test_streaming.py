@@ -200,3 +200,19 @@ def test_far_future_event_times_can_be_kept_from_the_watermark(spark, folders):
     q.awaitTermination()
     rows = spark.read.parquet(folders["out"]).collect()
     assert [(r.window_start.strftime("%m-%d %H:%M"), r.event_count) for r in rows] == [("11-09 10:00", 1)]
+
+
+def test_sink_write_error_fails_the_query(spark, folders):
+    import os
+
+    blocker = folders["out"] + "_file"
+    os.makedirs(os.path.dirname(blocker), exist_ok=True)
+    with open(blocker, "w") as fh:
+        fh.write("not a folder")
+    msgs = messages_df(spark, [_payload(1, "10:00:05"), _payload(2, "10:05:00")], ["2025-11-09 10:06:00"] * 2)
+    msgs.write.parquet(folders["input"])
+    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
+    q = start_minute_metrics_stream(message_stream_from_folder(spark, folders["input"]), blocker + "/metrics", settings)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert q.exception() is not None
