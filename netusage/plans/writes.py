@@ -77,10 +77,13 @@ def nightly_daily_run(
 COMPACTED_BATCH = -1
 
 
-def compact_metric_replays(spark: SparkSession, table_path: str) -> list[dt.date]:
+def compact_metric_replays(spark: SparkSession, table_path: str, days: list[dt.date] | None = None) -> list[dt.date]:
     """Remove replayed writes from a date-partitioned metrics table, rewriting only affected days.
 
-    The affected days are found with one aggregation; their cleaned rows are
+    With ``days`` given, exactly those days are rewritten (replays removed,
+    and a stream table's per-batch partitions merged into one), which is the
+    routine compaction of closed days.  Otherwise the affected days are found
+    with one aggregation.  The days' cleaned rows are
     written to a staging table first (a table cannot be overwritten while it is
     read), then swapped in.  A plain ``date=`` table gets the days replaced with
     dynamic partition overwrite.  A table written by the minute-metrics stream
@@ -89,9 +92,10 @@ def compact_metric_replays(spark: SparkSession, table_path: str) -> list[dt.date
     table is left alone.
     """
     table = spark.read.parquet(table_path)
-    content = [c for c in METRIC_COLUMNS if c != "processed_at"]
-    repeated = table.groupBy("date", *content).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    days = sorted(r["date"] for r in repeated.select("date").distinct().collect())
+    if days is None:
+        content = [c for c in METRIC_COLUMNS if c != "processed_at"]
+        repeated = table.groupBy("date", *content).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        days = sorted(r["date"] for r in repeated.select("date").distinct().collect())
     if not days:
         return []
     cleaned = drop_metric_replays(table.where(F.col("date").isin(days))).withColumn("date", utc_date("window_start"))

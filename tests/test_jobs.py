@@ -167,3 +167,18 @@ def test_failed_replacement_leaves_the_table_as_it_was(spark, sf001):
     with pytest.raises(Exception):
         replace_days(broken, table)
     assert _snapshot(read_daily_table(spark, table)) == snap
+
+
+def test_compaction_of_chosen_days_merges_stream_batches(spark):
+    from netusage.sources.sinks import write_batch_idempotently
+    from tests.helpers import ts
+
+    path = _folder() + "/metrics"
+    schema = "window_start timestamp, window_end timestamp, event_type string, event_count bigint, total_duration bigint, total_data_mb double, total_amount double, region string, processed_at timestamp"
+    for i in range(4):
+        t = ts(f"2025-11-09 10:0{i}:00")
+        df = spark.createDataFrame([(t, t, "call", 1, None, None, None, "Zhelken", t)], schema)
+        write_batch_idempotently(df.withColumn("date", utc_date("window_start")), i, path, ["date"])
+    assert writes.compact_metric_replays(spark, path, [dt.date(2025, 11, 9)]) == [dt.date(2025, 11, 9)]
+    table = spark.read.parquet(path)
+    assert table.count() == 4 and {r.batch_id for r in table.select("batch_id").collect()} == {writes.COMPACTED_BATCH}

@@ -64,3 +64,16 @@ def test_replayed_batch_replaces_its_own_rows(spark):
     write_batch_idempotently(batch_rows, 7, path, ["date"])  # replay of batch 7
     counts = {r.batch_id: r["count"] for r in spark.read.parquet(path).groupBy("batch_id").count().collect()}
     assert counts == {7: 3, 8: 3}
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, sf001):
+    from netusage.operators.quality import deduplicate_events
+
+    events = spark.read.parquet(f"{sf001}/usage_events.parquet")
+    plan = _plan(deduplicate_events(events))
+    tree = plan.split("\n\n")[0]
+    # A partial group limit sits below the exchange, a final one above it.
+    assert tree.count("WindowGroupLimit") == 2
+    assert tree.index("Exchange") < tree.rindex("WindowGroupLimit")
+    daily = _plan(daily_stats(spark.read.parquet(f"{sf001}/real_time_metrics.parquet")))
+    assert "partial_sum(event_count" in daily
