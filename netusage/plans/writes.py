@@ -22,7 +22,7 @@ from netusage.plans.daily_jobs import backfill_days, read_daily_table, run_daily
 from netusage.plans.reports import GATE_RANGE
 from netusage.schema import ARCHIVE_COLUMNS, DAILY_SCHEMA, METRIC_COLUMNS
 from netusage.session import run_folder
-from netusage.sources.sinks import replace_partitions, write_table
+from netusage.sources.sinks import COMPACTED_BATCH, rewrite_partitions, write_table
 from netusage.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -74,21 +74,14 @@ def nightly_daily_run(
     return result.summary
 
 
-COMPACTED_BATCH = -1
-
-
 def compact_metric_replays(spark: SparkSession, table_path: str, days: list[dt.date] | None = None) -> list[dt.date]:
     """Remove replayed writes from a date-partitioned metrics table, rewriting only affected days.
 
     With ``days`` given, exactly those days are rewritten (replays removed,
     and a stream table's per-batch partitions merged into one), which is the
     routine compaction of closed days.  Otherwise the affected days are found
-    with one aggregation.  The days' cleaned rows are
-    written to a staging table first (a table cannot be overwritten while it is
-    read), then swapped in.  A plain ``date=`` table gets the days replaced with
-    dynamic partition overwrite.  A table written by the minute-metrics stream
-    (``date=/batch_id=``) keeps its layout: each cleaned day becomes the single
-    ``batch_id=-1`` partition of its date.  Returns the days rewritten; a clean
+    with one aggregation.  See :func:`netusage.sources.sinks.rewrite_partitions`
+    for how the days are swapped in.  Returns the days rewritten; a clean
     table is left alone.
     """
     table = spark.read.parquet(table_path)
@@ -99,22 +92,24 @@ def compact_metric_replays(spark: SparkSession, table_path: str, days: list[dt.d
     if not days:
         return []
     cleaned = drop_metric_replays(table.where(F.col("date").isin(days))).withColumn("date", utc_date("window_start"))
-    staging = run_folder(spark, "metrics-compaction")
-    write_table(cleaned, staging, ["date"])
-    staged = spark.read.parquet(staging)
-    if "batch_id" not in table.columns:
-        replace_partitions(staged, table_path, ["date"])
-    else:
-        for day in days:
-            rows = staged.where(F.col("date") == F.lit(day)).drop("date")
-            rows = rows.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("long"))
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(
-                f"{table_path.rstrip('/')}/date={day.isoformat()}"
-            )
-    log.info("compacted replays on %d days", len(days))
+    rewrite_partitions(spark, table_path, "date", days, cleaned, run_folder(spark, "metrics-compaction"))
+    log.info("compacted %d days of minute metrics", len(days))
     return days
 
 
+def compact_archive_days(spark: SparkSession, archive_path: str, days: list[dt.date]) -> None:
+    """Merge the per-batch partitions a stream wrote for closed event dates of the archive.
+
+    Rows are kept as they are (the archive keeps every record); only their
+    files are rewritten, one partition per date.
+    """
+    if not days:
+        return
+    archive = spark.read.parquet(archive_path)
+    rows = archive.where(F.col("event_date").isin(days))
+    rewrite_partitions(spark, archive_path, "event_date", days, rows, run_folder(spark, "archive-compaction"))
+
+
 def metrics_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute metrics table after removing replayed writes, rewritten in place."""
     folder = run_folder(spark, "metrics-cleanup")

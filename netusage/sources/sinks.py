@@ -85,3 +85,36 @@ def write_batch_idempotently(batch: DataFrame, batch_id: int, path: str, partiti
     """
     out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
     replace_partitions(out, path, list(partition_by or []) + ["batch_id"])
+
+
+# Batch id given to rows rewritten by a compaction.
+COMPACTED_BATCH = -1
+
+
+def rewrite_partitions(
+    spark,
+    table_path: str,
+    partition_col: str,
+    values: list,
+    rows: DataFrame,
+    staging_path: str,
+) -> None:
+    """Replace whole partitions ``partition_col`` = each of ``values`` of a table with ``rows``.
+
+    ``rows`` (without the partition column's folders yet) are first written to
+    ``staging_path``, since a table cannot be overwritten while it is read.  A
+    plain ``col=`` table gets the partitions swapped with dynamic overwrite.
+    A table written by a stream (``col=/batch_id=``) keeps that layout: each
+    rewritten partition becomes its single ``batch_id=-1`` sub-partition.
+    """
+    rows.drop("batch_id").write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    batched = "batch_id" in spark.read.parquet(table_path).columns
+    if not batched:
+        replace_partitions(staged, table_path, [partition_col])
+        return
+    for value in values:
+        part = staged.where(F.col(partition_col) == F.lit(value)).drop(partition_col)
+        part = part.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("long"))
+        folder = f"{table_path.rstrip('/')}/{partition_col}={value.isoformat() if hasattr(value, 'isoformat') else value}"
+        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(folder)

@@ -216,3 +216,21 @@ def test_sink_write_error_fails_the_query(spark, folders):
     with pytest.raises(Exception):
         q.awaitTermination()
     assert q.exception() is not None
+
+
+def test_archive_compaction_keeps_every_record(spark, folders):
+    from netusage.plans.writes import compact_archive_days
+
+    msgs = messages_df(spark, [_payload(i, "10:00:05") for i in range(3)], ["2025-11-09 10:01:00"] * 3)
+    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
+    for part in range(2):  # two files, two batches
+        msgs.write.mode("append").parquet(folders["input"])
+        q = start_event_archive_stream(message_stream_from_folder(spark, folders["input"]), folders["out"], folders["quarantine"], settings)
+        q.awaitTermination()
+    before = spark.read.parquet(folders["out"])
+    assert before.count() == 6 and before.select("batch_id").distinct().count() == 2
+    import datetime as dt
+
+    compact_archive_days(spark, folders["out"], [dt.date(2025, 11, 9)])
+    after = spark.read.parquet(folders["out"])
+    assert after.count() == 6 and [r.batch_id for r in after.select("batch_id").distinct().collect()] == [-1]
