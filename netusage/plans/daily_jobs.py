@@ -22,6 +22,7 @@ from netusage.functions.time import utc_date
 from netusage.operators.checks import availability, validation_summary, warn_empty_days
 from netusage.operators.daily import daily_stats
 from netusage.schema import DAILY_SCHEMA
+from netusage.session import shared_dir
 from netusage.sources.sinks import replace_partitions
 from netusage.sources.tables import between_days, read_metrics
 
@@ -104,6 +105,7 @@ def run_nightly(spark: SparkSession, metrics_path: str, table_path: str, first:
     * dates without input are left untouched, reported ``no_data`` and make
       the run as a whole report failure once the other dates are done.
     """
+    shared_dir(spark)  # the summary is checkpointed below the shared folder
     metrics = read_metrics(spark, metrics_path)
     gate = availability(metrics, first, last).persist()
     try:
