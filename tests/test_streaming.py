@@ -234,3 +234,26 @@ def test_archive_compaction_keeps_every_record(spark, folders):
     compact_archive_days(spark, folders["out"], [dt.date(2025, 11, 9)])
     after = spark.read.parquet(folders["out"])
     assert after.count() == 6 and [r.batch_id for r in after.select("batch_id").distinct().collect()] == [-1]
+
+
+def test_stream_over_a_whole_topic_equals_batch_totals_of_closed_windows(spark, sf001, folders):
+    import os
+
+    from netusage.operators import replay
+    from netusage.plans.batch import minute_metrics_from_messages
+    from netusage.sources.tables import table_path
+
+    path = table_path(sf001, "usage_messages")
+    records = message_stream_from_folder(spark, os.path.dirname(path), file_glob=os.path.basename(path))
+    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
+    q = start_minute_metrics_stream(records, folders["out"], settings, show_rows=2)
+    q.awaitTermination()
+    assert q.exception() is None
+    streamed = spark.read.parquet(folders["out"]).select(
+        "window_start", "event_type", "region", "event_count", "total_duration", "total_data_mb", "total_amount"
+    )
+    messages = spark.read.parquet(path).withColumnRenamed("timestamp", "arrival")
+    final = replay.final_watermark(usable_events(decode_messages(messages, keep=["arrival"])))
+    batch = replay.closed_windows(minute_metrics_from_messages(spark, sf001), final).select(*streamed.columns)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
