@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import tempfile
-import uuid
 
 import pytest
 
@@ -153,12 +152,13 @@ def test_dedup_stream_keeps_one_per_event_id(spark, folders):
     p = _payload(1, "10:00:05")
     msgs = messages_df(spark, [p, p, _payload(2, "10:00:06")], ["2025-11-09 10:01:00", "2025-11-09 10:01:05", "2025-11-09 10:01:10"])
     msgs.write.parquet(folders["input"])
-    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
+    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True, rocksdb_state=True)
     q = start_deduplicated_event_stream(message_stream_from_folder(spark, folders["input"]), folders["out"], settings)
     q.awaitTermination()
     ids = sorted(r.event_id for r in spark.read.parquet(folders["out"]).collect())
     assert ids == ["s1", "s2"]
-    assert uuid  # distinct folders per test come from tempfile
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_command_line_processes_a_folder_once(spark, folders):
