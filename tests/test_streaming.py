@@ -16,6 +16,7 @@ from netusage.operators import replay
 from netusage.operators.decode import decode_messages, usable_events
 from netusage.sources.streams import message_stream_from_folder
 from netusage.streaming.jobs import (
+    LateRowsListener,
     StreamSettings,
     late_rows_dropped,
     start_anomaly_stream,
@@ -77,6 +78,8 @@ def _metrics(spark, path):
 
 
 def test_late_data_sequence_with_restarts(spark, folders):
+    listener = LateRowsListener()
+    spark.streams.addListener(listener)
     seen = {}
     for step in range(len(STEPS)):
         _step_messages(spark, step).write.mode("append").parquet(folders["input"])
@@ -95,6 +98,15 @@ def test_late_data_sequence_with_restarts(spark, folders):
     # Each window was written exactly once.
     rows = _metrics(spark, folders["out"])
     assert len(rows) == len({r.window_start for r in rows}) == 3
+    # The listener saw every run's batches (events arrive asynchronously).
+    import time
+
+    for _ in range(50):
+        if sum(listener.dropped.values()) == sum(DROPPED):
+            break
+        time.sleep(0.2)
+    spark.streams.removeListener(listener)
+    assert sum(listener.dropped.values()) == sum(DROPPED)
 
 
 def test_batch_reconstruction_matches_stream(spark):
