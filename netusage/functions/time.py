@@ -30,19 +30,29 @@ def _col(c) -> Column:
 def parse_iso_timestamp(text) -> Column:
     """Parse ISO-8601 text to a timestamp; text without a zone is UTC.
 
-    Anything that is not of the accepted shape, or names an impossible date or
-    time, gives NULL instead of an error.  Once the shape is validated by one
-    regular expression, the zone and the seconds are found by position.
+    Anything that is not of the accepted shape, or names an impossible date,
+    time or offset (hours above 23, minutes above 59), gives NULL instead of
+    an error.  Once the shape is validated by one regular expression, the
+    parts are found by position: the local date-time is read as UTC and the
+    offset subtracted, so any offset up to +-23:59 is honoured.
     """
     s = _col(text)
-    # Positions are 1-based: "YYYY-MM-DDTHH:MM" is 16 characters; seconds follow as ":SS".
-    with_seconds = F.when(
-        F.substring(s, 17, 1) == ":", s
-    ).otherwise(F.concat(F.substring(s, 1, 16), F.lit(":00"), F.substring(s, 17, 6)))
-    zoned = F.when(s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-"), with_seconds).otherwise(
-        F.concat(with_seconds, F.lit("Z"))
+    n = F.length(s)
+    has_offset = F.substring(s, -6, 1).isin("+", "-")
+    zone_len = F.when(has_offset, F.lit(6)).when(s.endswith("Z"), F.lit(1)).otherwise(F.lit(0))
+    local = F.substring(s, F.lit(1), n - zone_len)
+    # "YYYY-MM-DDTHH:MM" is 16 characters; without seconds, ":00" is added for the cast.
+    local = F.when(F.length(local) == 16, F.concat(local, F.lit(":00"))).otherwise(local)
+    local_as_utc = F.concat(local, F.lit("Z")).try_cast("timestamp")
+    hours = F.substring(s, -5, 2).try_cast("int")
+    minutes = F.substring(s, -2, 2).try_cast("int")
+    sign = F.when(F.substring(s, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_micros = F.when(has_offset, (sign * (hours * 60 + minutes)).cast("long") * F.lit(60_000_000)).otherwise(
+        F.lit(0).cast("long")
     )
-    return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
+    valid_offset = ~has_offset | F.coalesce((hours <= 23) & (minutes <= 59), F.lit(False))
+    parsed = F.timestamp_micros(F.unix_micros(local_as_utc) - offset_micros)
+    return F.when(s.rlike(ISO_TIMESTAMP_PATTERN) & valid_offset, parsed)
 
 
 def utc_date(ts) -> Column:

@@ -38,3 +38,14 @@ def test_local_hour_bands(spark):
     assert by_hour[0] == ("night", 0.3) and by_hour[8] == ("morning", 1.5) and by_hour[12] == ("lunch", 1.3)
     assert by_hour[18] == ("evening", 2.0) and by_hour[7] == ("normal", 1.0) and by_hour[22] == ("normal", 1.0)
     assert abs(daily_load_total() - 25.4) < 1e-9
+
+
+def test_offsets_are_applied_up_to_23_59(spark):
+    from netusage.functions.time import parse_iso_timestamp
+
+    texts = ["2025-11-09T10:00:00+20:30", "2025-11-09T10:00:00-23:59", "2025-11-09T10:00+06:00", "2025-11-09T10:00:00+24:00", "2025-11-09T10:00:00+05:60"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(F.unix_micros(parse_iso_timestamp("s"))).collect()]
+    base = int(ts("2025-11-09 10:00:00").timestamp()) * 1_000_000
+    minute = 60_000_000
+    assert got == [base - (20 * 60 + 30) * minute, base + (23 * 60 + 59) * minute, base - 360 * minute, None, None]
