@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.time import utc_date
@@ -72,3 +72,32 @@ def warn_empty_days(summary: DataFrame) -> list[dt.date]:
     for day in empty:
         log.warning("daily statistics for %s have no rows", day)
     return empty
+
+
+def minute_coverage(metrics: DataFrame) -> DataFrame:
+    """Per UTC date: how many of its 1,440 minutes have metric rows, and the longest gap between them.
+
+    A stream that was down leaves a run of minutes without rows; a quiet day
+    has rows spread over the day.  ``longest_gap_minutes`` is the largest
+    number of minutes without rows between two covered minutes of the date
+    (0 when covered minutes are consecutive).  The per-date window holds at
+    most 1,440 distinct minutes, whatever the data volume.
+    """
+    minutes = metrics.select(utc_date("window_start").alias("date"), F.col("window_start")).distinct()
+    w = Window.partitionBy("date").orderBy("window_start")
+    gap = (F.unix_seconds("window_start") - F.unix_seconds(F.lag("window_start").over(w))) / 60 - 1
+    with_gap = minutes.withColumn("_gap", gap)
+    out = with_gap.groupBy("date").agg(
+        F.count(F.lit(1)).alias("covered_minutes"),
+        F.min("window_start").alias("first_minute"),
+        F.max("window_start").alias("last_minute"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("longest_gap_minutes"),
+    )
+    return out.select(
+        "date",
+        "covered_minutes",
+        (F.col("covered_minutes") / F.lit(1440)).alias("coverage"),
+        "first_minute",
+        "last_minute",
+        "longest_gap_minutes",
+    )

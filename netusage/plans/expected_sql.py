@@ -495,6 +495,18 @@ SELECT event_id, msisdn, event_type, event_subtype, duration_seconds, data_mb, a
 FROM s WHERE event_id NOT IN (SELECT event_id FROM t)
 """
 
+METRICS_MINUTE_COVERAGE_SQL = f"""
+WITH m AS (SELECT DISTINCT {_date('window_start')} AS date, window_start FROM real_time_metrics),
+g AS (SELECT date, window_start,
+             (epoch(window_start) - epoch(lag(window_start) OVER (PARTITION BY date ORDER BY window_start))) / 60 - 1
+                 AS gap
+      FROM m)
+SELECT date, CAST(count(*) AS BIGINT) AS covered_minutes, count(*) / 1440 AS coverage,
+       min(window_start) AS first_minute, max(window_start) AS last_minute,
+       CAST(COALESCE(max(gap), 0) AS BIGINT) AS longest_gap_minutes
+FROM g GROUP BY date
+"""
+
 # Statement per job name.
 EXPECTED_SQL = {
     "decode_event_messages": DECODED_MESSAGES_SQL,
@@ -537,4 +549,5 @@ EXPECTED_SQL = {
     "daily_stats_job": DAILY_STATS_JOB_SQL,
     "nightly_daily_run": NIGHTLY_DAILY_RUN_SQL,
     "archive_merge_messages": ARCHIVE_MERGE_MESSAGES_SQL,
+    "metrics_minute_coverage": METRICS_MINUTE_COVERAGE_SQL,
 }

@@ -65,6 +65,11 @@ def data_availability(spark: SparkSession, data_dir: str, first: dt.date = GATE_
     return checks.availability(read_table(spark, data_dir, "real_time_metrics"), first, last)
 
 
+def metrics_minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the minutes with stored metric rows, their share of the day and the longest gap."""
+    return checks.minute_coverage(read_table(spark, data_dir, "real_time_metrics"))
+
+
 def result_validation(
     spark: SparkSession, data_dir: str, first: dt.date = VALIDATION_RANGE[0], last: dt.date = VALIDATION_RANGE[1]
 ) -> DataFrame:
