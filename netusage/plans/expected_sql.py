@@ -329,16 +329,17 @@ _RULES = [
 ]
 
 
-def _violations(events: str, keys: str) -> str:
+def _violations(events: str, keys: str = "") -> str:
+    lead = f"{keys}, " if keys else ""
     parts = [
-        f"SELECT {keys}, event_id, event_type, '{code}' AS anomaly_type, '{text}' AS anomaly_description "
+        f"SELECT {lead}event_id, event_type, '{code}' AS anomaly_type, '{text}' AS anomaly_description "
         f"FROM ({events}) ev WHERE {cond}"
         for code, text, cond in _RULES
     ]
     return " UNION ALL ".join(parts)
 
 
-CONTRACT_VIOLATIONS_SQL = _violations("SELECT * FROM usage_events", "NULL AS _k").replace("SELECT NULL AS _k, ", "SELECT ")
+CONTRACT_VIOLATIONS_SQL = _violations("SELECT * FROM usage_events")
 
 MESSAGE_CONTRACT_VIOLATIONS_SQL = (
     f"""SELECT "partition", "offset", NULL AS event_id, NULL AS event_type, 'undecodable' AS anomaly_type,
@@ -375,9 +376,8 @@ FROM allv a LEFT JOIN w ON a.dimension = w.dimension AND a.value = w.value
 
 
 TRAFFIC_MIX_SQL = _mix("SELECT * FROM usage_events", "")
-TRAFFIC_MIX_BY_DAY_SQL = _mix(
-    f'SELECT *, {_date(chr(34) + "timestamp" + chr(34))} AS date FROM usage_events WHERE "timestamp" IS NOT NULL', "date"
-)
+_DATED_EVENTS = f"""SELECT *, {_date('"timestamp"')} AS date FROM usage_events WHERE "timestamp" IS NOT NULL"""
+TRAFFIC_MIX_BY_DAY_SQL = _mix(_DATED_EVENTS, "date")
 
 ACTIVITY_BY_LOCAL_HOUR_SQL = """
 WITH h AS (
