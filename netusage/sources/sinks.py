@@ -105,7 +105,10 @@ def rewrite_partitions(
     ``staging_path``, since a table cannot be overwritten while it is read.  A
     plain ``col=`` table gets the partitions swapped with dynamic overwrite.
     A table written by a stream (``col=/batch_id=``) keeps that layout: each
-    rewritten partition becomes its single ``batch_id=-1`` sub-partition.
+    rewritten partition becomes its single ``batch_id=-1`` sub-partition.  That
+    swap overwrites the partition's folder and is not atomic; should the job
+    die during it, the partition's rows are in the staging table, whose
+    location is logged first.
     """
     rows.drop("batch_id").write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
@@ -113,6 +116,7 @@ def rewrite_partitions(
     if not batched:
         replace_partitions(staged, table_path, [partition_col])
         return
+    log.info("rewriting %d partitions of %s from staging table %s", len(values), table_path, staging_path)
     for value in values:
         part = staged.where(F.col(partition_col) == F.lit(value)).drop(partition_col)
         part = part.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("long"))
