@@ -269,3 +269,17 @@ def test_stream_over_a_whole_topic_equals_batch_totals_of_closed_windows(spark,
     batch = replay.closed_windows(minute_metrics_from_messages(spark, sf001), final).select(*streamed.columns)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_dedup_stream_keeps_late_unique_events(spark, folders):
+    # A made-up event whose time is hours before its arrival is late, not a repeat.
+    msgs = messages_df(
+        spark,
+        [_payload(1, "10:00:05"), _payload(2, "06:00:00"), _payload(1, "10:00:05")],
+        ["2025-11-09 10:01:00", "2025-11-09 10:01:02", "2025-11-09 10:01:30"],
+    )
+    msgs.write.parquet(folders["input"])
+    settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
+    q = start_deduplicated_event_stream(message_stream_from_folder(spark, folders["input"]), folders["out"], settings, "10 minutes")
+    q.awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(folders["out"]).collect()) == ["s1", "s2"]
