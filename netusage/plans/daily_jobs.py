@@ -53,7 +53,8 @@ def replace_days(stats: DataFrame, table_path: str) -> None:
 
     Empty input leaves the table unchanged.
     """
-    replace_partitions(stamp(stats), table_path, ["date"])
+    # A day has at most a few thousand rows: one file per date.
+    replace_partitions(stamp(stats), table_path, ["date"], files_per_partition=1)
 
 
 def run_daily_job(spark: SparkSession, metrics_path: str, table_path: str, day: dt.date) -> int:

@@ -22,7 +22,7 @@ from netusage.plans.daily_jobs import backfill_days, read_daily_table, run_daily
 from netusage.plans.reports import GATE_RANGE
 from netusage.schema import ARCHIVE_COLUMNS, DAILY_SCHEMA, METRIC_COLUMNS
 from netusage.session import run_folder
-from netusage.sources.sinks import COMPACTED_BATCH, rewrite_partitions, write_table
+from netusage.sources.sinks import COMPACTED_BATCH, clustered, rewrite_partitions, write_table
 from netusage.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def stage_daily_table(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Copy the stored daily statistics into a date-partitioned table; returns its path."""
     path = f"{folder}/daily_stats"
     stored = read_table(spark, data_dir, "stored_daily_stats").select(*DAILY_SCHEMA.fieldNames())
-    write_table(stored, path, ["date"])
+    write_table(clustered(stored, ["date"]), path, ["date"])
     return path
 
 
@@ -40,7 +40,7 @@ def stage_metrics_table(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Copy the stored minute metrics into a table partitioned by UTC date; returns its path."""
     path = f"{folder}/real_time_metrics"
     metrics = read_table(spark, data_dir, "real_time_metrics").select(*METRIC_COLUMNS)
-    write_table(metrics.withColumn("date", utc_date("window_start")), path, ["date"])
+    write_table(clustered(metrics.withColumn("date", utc_date("window_start")), ["date"]), path, ["date"])
     return path
 
 
@@ -97,17 +97,20 @@ def compact_metric_replays(spark: SparkSession, table_path: str, days: list[dt.d
     return days
 
 
-def compact_archive_days(spark: SparkSession, archive_path: str, days: list[dt.date]) -> None:
+def compact_archive_days(spark: SparkSession, archive_path: str, days: list[dt.date], files_per_day: int = 8) -> None:
     """Merge the per-batch partitions a stream wrote for closed event dates of the archive.
 
     Rows are kept as they are (the archive keeps every record); only their
-    files are rewritten, one partition per date.
+    files are rewritten, ``files_per_day`` files per date (a day of a busy
+    archive is large, so it is split by a hash of the rows).
     """
     if not days:
         return
     archive = spark.read.parquet(archive_path)
     rows = archive.where(F.col("event_date").isin(days))
-    rewrite_partitions(spark, archive_path, "event_date", days, rows, run_folder(spark, "archive-compaction"))
+    rewrite_partitions(
+        spark, archive_path, "event_date", days, rows, run_folder(spark, "archive-compaction"), files_per_day
+    )
 
 
 def metrics_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

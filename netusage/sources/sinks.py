@@ -19,12 +19,33 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+def clustered(df: DataFrame, columns: list[str], files_per_partition: int = 1) -> DataFrame:
+    """Rows regrouped so that each value of ``columns`` is written as ``files_per_partition`` files.
+
+    Without it a partitioned write makes one file per task and partition, e.g.
+    one per shuffle partition for every micro-batch of a stream.  More than
+    one file per partition splits a partition's rows by a hash of their
+    content, which is deterministic, so a retried task writes the same rows.
+    """
+    if not columns:
+        return df.coalesce(files_per_partition)
+    if files_per_partition <= 1:
+        return df.repartition(*columns)
+    split = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
+    return df.repartition(*[F.col(c) for c in columns], split)
+
+
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", files_per_partition: int | None = None
+) -> None:
     """Replace exactly the partitions present in ``df``; leave all others as they are.
 
     Partition folders are swapped when the job commits, so a failed run leaves
-    the previous contents in place.
+    the previous contents in place.  ``files_per_partition`` regroups the rows
+    first (see :func:`clustered`).
     """
+    if files_per_partition:
+        df = clustered(df, partition_by, files_per_partition)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,7 +105,8 @@ def write_batch_idempotently(batch: DataFrame, batch_id: int, path: str, partiti
     only this batch's folders.
     """
     out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    replace_partitions(out, path, list(partition_by or []) + ["batch_id"])
+    # A batch is small by nature (one trigger interval): one file per partition.
+    replace_partitions(out, path, list(partition_by or []) + ["batch_id"], files_per_partition=1)
 
 
 # Batch id given to rows rewritten by a compaction.
@@ -98,6 +120,7 @@ def rewrite_partitions(
     values: list,
     rows: DataFrame,
     staging_path: str,
+    files_per_value: int = 1,
 ) -> None:
     """Replace whole partitions ``partition_col`` = each of ``values`` of a table with ``rows``.
 
@@ -110,15 +133,16 @@ def rewrite_partitions(
     die during it, the partition's rows are in the staging table, whose
     location is logged first.
     """
-    rows.drop("batch_id").write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
+    rows = clustered(rows.drop("batch_id"), [partition_col], files_per_value)
+    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     batched = "batch_id" in spark.read.parquet(table_path).columns
     if not batched:
-        replace_partitions(staged, table_path, [partition_col])
+        replace_partitions(staged, table_path, [partition_col], files_per_partition=files_per_value)
         return
     log.info("rewriting %d partitions of %s from staging table %s", len(values), table_path, staging_path)
     for value in values:
         part = staged.where(F.col(partition_col) == F.lit(value)).drop(partition_col)
-        part = part.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("long"))
+        part = part.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("long")).coalesce(files_per_value)
         folder = f"{table_path.rstrip('/')}/{partition_col}={value.isoformat() if hasattr(value, 'isoformat') else value}"
         part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(folder)
