@@ -77,3 +77,15 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, sf001):
     assert tree.index("Exchange") < tree.rindex("WindowGroupLimit")
     daily = _plan(daily_stats(spark.read.parquet(f"{sf001}/real_time_metrics.parquet")))
     assert "partial_sum(event_count" in daily
+
+
+def test_a_batch_is_written_as_one_file_per_partition(spark):
+    import glob
+
+    path = tempfile.mkdtemp(prefix="netusage-files-") + "/metrics"
+    rows = spark.range(200).repartition(16).select(
+        F.col("id").alias("n"), F.when(F.col("id") < 100, F.lit("2025-11-09")).otherwise(F.lit("2025-11-10")).cast("date").alias("date")
+    )
+    write_batch_idempotently(rows, 3, path, ["date"])
+    for day in ("2025-11-09", "2025-11-10"):
+        assert len(glob.glob(f"{path}/date={day}/batch_id=3/*.parquet")) == 1
