@@ -22,7 +22,14 @@ from netusage.plans.daily_jobs import backfill_days, read_daily_table, run_daily
 from netusage.plans.reports import GATE_RANGE
 from netusage.schema import ARCHIVE_COLUMNS, DAILY_SCHEMA, METRIC_COLUMNS
 from netusage.session import run_folder
-from netusage.sources.sinks import COMPACTED_BATCH, clustered, rewrite_partitions, write_table
+from netusage.sources.sinks import (
+    COMPACTED_BATCH,
+    append_to_archive,
+    clustered,
+    rewrite_partitions,
+    write_archive,
+    write_table,
+)
 from netusage.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -131,14 +138,14 @@ def merge_into_archive(spark: SparkSession, decoded: DataFrame, archive_path: st
     staged = f"{run_folder(spark, 'archive-merge-source')}/source"
     first_arrivals(decoded).write.parquet(staged)
     new = unseen_events(spark.read.parquet(staged), spark.read.parquet(archive_path))
-    new.write.mode("append").parquet(archive_path)
+    append_to_archive(new, archive_path)
 
 
 def archive_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed event archive after merging the decoded topic into it."""
     folder = run_folder(spark, "archive-merge")
     archive = f"{folder}/events"
-    write_table(deduplicate_events(read_table(spark, data_dir, "usage_events")), archive)
+    write_archive(deduplicate_events(read_table(spark, data_dir, "usage_events")), archive)
     messages = read_table(spark, data_dir, "usage_messages").withColumnRenamed("timestamp", "arrival")
     decoded = decode_messages(messages, keep=["partition", "offset", "arrival"])
     merge_into_archive(spark, decoded, archive)

@@ -84,9 +84,24 @@ def publish_messages_to_folder(encoded: DataFrame, path: str, keep: list[str] |
     records.write.mode("append").parquet(path)
 
 
+def _dated(events: DataFrame) -> DataFrame:
+    from netusage.functions.time import utc_date
+
+    return events.withColumn("event_date", utc_date("timestamp"))
+
+
 def write_archive(events: DataFrame, path: str) -> None:
-    """Write the keyed event archive (one row per event_id) as a new table."""
-    events.write.mode("errorifexists").parquet(path)
+    """Write the keyed event archive (one row per event_id) as a new table partitioned by event date.
+
+    Events without a time go to the NULL date partition.
+    """
+    _dated(events).write.mode("errorifexists").partitionBy("event_date").parquet(path)
+
+
+def append_to_archive(events: DataFrame, path: str) -> None:
+    """Append events to the keyed event archive, in its event-date layout."""
+    dated = clustered(_dated(events), ["event_date"])
+    dated.write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def publish_messages_to_kafka(encoded: DataFrame, servers: str, topic: str) -> None:

@@ -101,9 +101,11 @@ def test_archive_merge_inserts_only_unseen_ids_and_reruns_to_nothing(spark, sf00
     merged = writes.archive_merge_messages(spark, sf001)
     assert merged.groupBy("event_id").count().where("count > 1").count() == 0
     # Running the merge again on the merged archive inserts nothing.
-    folder = _folder()
-    merged.write.parquet(f"{folder}/events")
     from netusage.operators.decode import decode_messages
+    from netusage.sources.sinks import write_archive
+
+    folder = _folder()
+    write_archive(merged, f"{folder}/events")
 
     messages = spark.read.parquet(f"{sf001}/usage_messages.parquet").withColumnRenamed("timestamp", "arrival")
     writes.merge_into_archive(spark, decode_messages(messages, keep=["partition", "offset", "arrival"]), f"{folder}/events")
