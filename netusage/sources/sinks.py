@@ -90,12 +90,15 @@ def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("timestamp"))
 
 
-def write_archive(events: DataFrame, path: str) -> None:
+def write_archive(events: DataFrame, path: str, files_per_day: int = 4) -> None:
     """Write the keyed event archive (one row per event_id) as a new table partitioned by event date.
 
-    Events without a time go to the NULL date partition.
+    Each date is written as ``files_per_day`` files (rows split by a hash),
+    instead of one file per task and date.  Events without a time go to the
+    NULL date partition.
     """
-    _dated(events).write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    dated = clustered(_dated(events), ["event_date"], files_per_day)
+    dated.write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
 def append_to_archive(events: DataFrame, path: str) -> None:
