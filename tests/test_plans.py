@@ -89,3 +89,14 @@ def test_a_batch_is_written_as_one_file_per_partition(spark):
     write_batch_idempotently(rows, 3, path, ["date"])
     for day in ("2025-11-09", "2025-11-10"):
         assert len(glob.glob(f"{path}/date={day}/batch_id=3/*.parquet")) == 1
+
+
+def test_hash_split_clustering_is_deterministic(spark):
+    from netusage.sources.sinks import clustered
+
+    df = spark.range(1000).select((F.col("id") % 3).alias("day"), F.col("id"))
+    first = clustered(df, ["day"], 4)
+    second = clustered(df.repartition(7), ["day"], 4)
+    part = lambda d: sorted((r.day, r.id, r.p) for r in d.select("day", "id", F.spark_partition_id().alias("p")).collect())
+    assert part(first) == part(second)
+    assert first.select("day", F.spark_partition_id().alias("p")).distinct().count() <= 12
