@@ -141,3 +141,8 @@ def test_strict_json_edges(spark):
     )
     assert [r.decodable for r in rows] == [False, False, False, True, True]
     assert rows[3].data_mb is None and rows[3].field_errors
+
+
+def test_field_names_match_exactly(spark):
+    rows = _decode(spark, ['{"Event_ID": "x", "REGION": "y", "event_id": "z"}', '{"Event_ID": "x"}'])
+    assert [(r.decodable, r.event_id, r.region) for r in rows] == [(True, "z", None), (True, None, None)]
