@@ -184,3 +184,18 @@ def test_compaction_of_chosen_days_merges_stream_batches(spark):
     assert writes.compact_metric_replays(spark, path, [dt.date(2025, 11, 9)]) == [dt.date(2025, 11, 9)]
     table = spark.read.parquet(path)
     assert table.count() == 4 and {r.batch_id for r in table.select("batch_id").collect()} == {writes.COMPACTED_BATCH}
+
+
+def test_job_command_line_writes_a_result(spark, sf001, capsys):
+    from netusage.plans import cli
+
+    out = _folder() + "/report"
+    assert cli.main(["daily_report", sf001, out, "--format", "csv"]) == 0
+    written = spark.read.option("header", "true").csv(out)
+    assert written.count() == spark.read.parquet(f"{sf001}/stored_daily_stats.parquet").where(
+        "date = DATE'2025-11-15' AND region <> 'ALL'"
+    ).count()
+    assert cli.main(["--list"]) == 0
+    assert "daily_report:" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["no_such_job", sf001, out])
