@@ -97,6 +97,8 @@ def test_hash_split_clustering_is_deterministic(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("day"), F.col("id"))
     first = clustered(df, ["day"], 4)
     second = clustered(df.repartition(7), ["day"], 4)
-    part = lambda d: sorted((r.day, r.id, r.p) for r in d.select("day", "id", F.spark_partition_id().alias("p")).collect())
-    assert part(first) == part(second)
+    def placement(d):
+        return sorted((r.day, r.id, r.p) for r in d.select("day", "id", F.spark_partition_id().alias("p")).collect())
+
+    assert placement(first) == placement(second)
     assert first.select("day", F.spark_partition_id().alias("p")).distinct().count() <= 12
