@@ -35,10 +35,3 @@ def window_metrics(events: DataFrame, size: str = DEFAULT_WINDOW, time_column: s
         F.col("window.end").alias("window_end"),
         *MINUTE_COLUMNS[2:],
     )
-
-
-def with_processed_at(minutes: DataFrame) -> DataFrame:
-    """Minute totals in the stored column order, stamped with the write time."""
-    from netusage.schema import METRIC_COLUMNS
-
-    return minutes.withColumn("processed_at", F.current_timestamp()).select(*METRIC_COLUMNS)
