@@ -102,3 +102,15 @@ def test_hash_split_clustering_is_deterministic(spark):
 
     assert placement(first) == placement(second)
     assert first.select("day", F.spark_partition_id().alias("p")).distinct().count() <= 12
+
+
+@pytest.mark.parametrize("job", [batch.backfill_daily_from_messages, reports.activity_by_local_hour, reports.data_availability])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        in_utc = job(spark, sf001).collect()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        elsewhere = job(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert sorted(map(repr, in_utc)) == sorted(map(repr, elsewhere))
