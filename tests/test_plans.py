@@ -114,3 +114,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert sorted(map(repr, in_utc)) == sorted(map(repr, elsewhere))
+
+
+def test_multi_day_read_is_a_half_open_range(spark, sf001):
+    from netusage.functions.time import utc_date
+
+    path = f"{sf001}/real_time_metrics.parquet"
+    first, last = dt.date(2025, 11, 10), dt.date(2025, 11, 12)
+    got = read_metrics(spark, path, first, last)
+    days = {r[0] for r in got.select(utc_date("window_start")).distinct().collect()}
+    assert days <= {first, dt.date(2025, 11, 11), last}
+    everything = spark.read.parquet(path)
+    want = everything.where(utc_date("window_start").between(F.lit(first), F.lit(last)))
+    assert got.count() == want.count()
