@@ -13,6 +13,8 @@ WORD_LIMIT = 1_000_000
 """Words a process remembers before it starts afresh; bounds its memory, not the result."""
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+SIGNS = ".,;:!?"
+"""A token never spans a letter and one of these behind it."""
 
 
 class _SpacedWord(Exception):
@@ -22,38 +24,60 @@ class _SpacedWord(Exception):
 class _Words(dict):
     """Ids of a word with the space before it, encoded when first met."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, encode_letters):
         super().__init__()
-        self.encode = encode
+        self.encode, self.encode_letters = encode, encode_letters
+        self.line_end, self.signs = encode("\n"), {"": b""}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _SpacedWord
-        if len(self) >= WORD_LIMIT:
-            self.clear()
-        ids = self.encode(" " + word)
+        if "\n" in word:
+            first, *rest = word.split("\n")
+            if all(rest) and not any(x[0].isspace() or x[-1].isspace() for x in (first, *rest)):
+                return self[first] + b"".join(self.line_end + self.new("", x) for x in rest)
+        ids = self.new(" ", word)
         if len(word) <= 64:
+            if len(self) >= WORD_LIMIT:
+                self.clear()
             self[word] = ids
         return ids
 
+    def new(self, space: str, word: str) -> bytes:
+        letters = word.rstrip(SIGNS)
+        if letters == word or not letters[-1:].isalpha():
+            return self.encode_letters(space, word) if word.isascii() and word.isalpha() else self.encode(space + word)
+        signs = word[len(letters) :]
+        if len(signs) > 3:
+            return self.encode(space + word)
+        if signs not in self.signs:
+            self.signs[signs] = self.encode(signs)
+        return (self[letters] if space else self.new("", letters)) + self.signs[signs]
+
 
 class TextEncoder:
     """Encodes texts to ids, held as little-endian unsigned 32-bit integers.
 
-    The vocabulary's split pattern starts a new token at every single space
-    between two words, whatever stands around it.  So each word is encoded once
-    with the space before it, and a text is the sequence of its words' ids.
-    Strings of special tokens count as ordinary text.
+    The vocabulary's split pattern starts a new token at every single space or
+    line end between two words, whatever stands around it.  So each word is
+    encoded once with the space before it, and a text is the sequence of its
+    words' ids.  Strings of special tokens count as ordinary text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words = _Words(self._encode)
+        self.model = self.tokenizer.model
+        self.words = _Words(self._encode, self._encode_letters)
 
     def _encode(self, text: str) -> bytes:
         return array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _encode_letters(self, space: str, letters: str) -> bytes:
+        """Ids of ASCII letters, which are one piece and written as they are but for the space."""
+        tokens = self.model.tokenize("\u0120" + letters if space else letters)
+        return array.array("I", [token.id for token in tokens]).tobytes()
+
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
