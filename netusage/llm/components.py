@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Returns (node, component), one row per node.  An empty table gives no rows.
     """
-    links = links.where("a <> b")
+    links = stored(links.where("a <> b"), "component-links")
     both = lambda df: df.select(F.col("a").alias("node"), F.col("b").alias("near")).union(df.select("b", "a"))
     found = None
     while True:
