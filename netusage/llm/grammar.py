@@ -47,13 +47,14 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8)
     ones that occur at least ``least`` times.  ``first_rule`` is the first
     symbol that is no id.
     """
-    symbols, rules = ids.astype(np.uint64), np.empty((0, 2), np.uint64)
-    lengths = np.empty(0, np.uint64)
+    # Pairs of 16-bit symbols fit 32 bits, which sort and search twice as fast.
+    kind, width = (np.uint32, 16) if first_rule < SYMBOLS else (np.uint64, 32)
+    symbols, rules, lengths = ids.astype(kind), np.empty((0, 2), kind), np.empty(0, np.uint64)
     room = max(SYMBOLS - first_rule, 0) or SYMBOLS
     for done in range(rounds):
         if len(symbols) < 2:
             break
-        pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
+        pairs = (symbols[:-1] << kind(width)) | symbols[1:]
         found, counts = np.unique(pairs, return_counts=True)
         found, counts = found[counts >= least], counts[counts >= least]
         share = (room - len(rules)) // (rounds - done)
@@ -67,8 +68,8 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8)
         begins = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
         order = np.arange(len(hits)) - np.repeat(begins, np.diff(begins, append=len(hits)))
         hits = hits[order % 2 == 0]
-        left, right = found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)
-        symbols[hits] = rank[hits].astype(np.uint64) + np.uint64(first_rule + len(rules))
+        left, right = found >> kind(width), found & kind((1 << width) - 1)
+        symbols[hits] = rank[hits].astype(kind) + kind(first_rule + len(rules))
         symbols = np.delete(symbols, hits + 1)
         known = np.concatenate([lengths, [np.uint64(1)]]).astype(np.uint64)
         of = lambda side: known[np.where(side >= first_rule, side.astype(np.int64) - first_rule, len(known) - 1)]
