@@ -20,7 +20,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # ISO-8601 date-time accepted on the wire: date, 'T' or space, hours and minutes,
 # optional seconds with up to six fraction digits, optional 'Z' or +-HH:MM offset.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c) -> Column:

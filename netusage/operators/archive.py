@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netusage.operators.common import bounded_broadcast
 from netusage.schema import ARCHIVE_COLUMNS, EVENT_FIELDS
 
 
@@ -22,17 +21,15 @@ def first_arrivals(decoded: DataFrame) -> DataFrame:
     return first.select(*EVENT_FIELDS)
 
 
-def unseen_events(source: DataFrame, archive: DataFrame, max_broadcast_keys: int = 5_000_000) -> DataFrame:
+def unseen_events(source: DataFrame, archive: DataFrame) -> DataFrame:
     """Source events whose event_id is not in the archive, stamped with the merge time.
 
     The archive is only read for its key column and never changed, so running
-    the merge again inserts nothing.  The source of an incremental merge is
-    small next to the archive: its keys are broadcast (after a size check) and
-    the archive's keys are semi-joined against them in the scan tasks, so only
-    the few archive keys that match travel further, instead of shuffling every
-    archive key.  Larger sources fall back to a shuffled join.
+    the merge again inserts nothing.  Only archive keys
+    that the source holds travel on to the second join; Spark broadcasts the
+    source's keys when their size allows.
     """
     keys = source.select("event_id").distinct()
-    seen = archive.select("event_id").join(bounded_broadcast(keys, max_broadcast_keys), "event_id", "left_semi")
+    seen = archive.select("event_id").join(keys, "event_id", "left_semi")
     new = source.join(seen, "event_id", "left_anti")
     return new.withColumn("created_at", F.current_timestamp()).select(*ARCHIVE_COLUMNS)

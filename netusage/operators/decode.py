@@ -48,12 +48,16 @@ def decoded_fields(parsed: Column, text: Column) -> list[Column]:
     # The reader stops after the first object, so text after it is checked here
     # (the regex only runs for the rare payloads not ending in a brace).
     ends_with_object = text.endswith("}") | text.rlike(r"\}\s*$")
+    # Text with a brace before the last one may hold more than one value: in an
+    # array with a marker behind it, a single object gives exactly two elements.
+    several = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":1}]')), "array<map<string,string>>")) != 2
+    one_object = ~(text.rlike(r"\}[^}]*\}") & F.coalesce(several, F.lit(True)))
     # A payload Spark could not read at all comes back with every field NULL and
     # the corrupt marker set; an object whose only fields were of the wrong type
     # looks the same, so only then is the text parsed again, as a map of any
     # values, to tell whether it is one JSON object.
     decodable = (
-        F.when(p.isNull() | ~ends_with_object, F.lit(False))
+        F.when(p.isNull() | ~ends_with_object | ~one_object, F.lit(False))
         .when(p[CORRUPT_COLUMN].isNull(), F.lit(True))
         .when(any_field, F.lit(True))
         .otherwise(F.from_json(text, "map<string,string>", JSON_OPTIONS).isNotNull())

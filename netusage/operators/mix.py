@@ -1,8 +1,8 @@
 """Traffic mix: observed shares of regions, types and local hours against the plan.
 
 Observed counts come from one grouping-sets aggregation over the events (one
-scan, one shuffle, map-side partial counts).  The planned weights are a small
-dimension table joined to the aggregated rows, never to the raw events.
+scan, one shuffle, map-side partial counts).  The planned weights are a dimension
+table joined to the aggregated rows, never to the raw events.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.time import daily_load_total, local_hour, time_band, utc_date
-from netusage.operators.common import require_small
 
 DIMENSIONS = ["region", "event_type"]
 
@@ -34,23 +33,15 @@ def _observed(events: DataFrame, by: list[str]) -> DataFrame:
 
 def _mix(events: DataFrame, weights: DataFrame, by: list[str]) -> DataFrame:
     observed = _observed(events, by)
-    # Every listed value appears for every group of ``by``, with 0 events if unseen:
-    # the first observed row of each (group, dimension) also carries a zero row per
-    # listed value, so the events are scanned and aggregated once.
-    weights = require_small(weights, "traffic plan")
-    listed = F.broadcast(weights.groupBy("dimension").agg(F.collect_set("value").alias("_listed")))
-    first = F.row_number().over(Window.partitionBy(*by, "dimension").orderBy(F.col("value").asc_nulls_first())) == 1
-    own = F.array(F.struct(F.col("value").alias("v"), F.col("events").alias("n")))
-    zeros = F.transform(
-        F.coalesce("_listed", F.array().cast("array<string>")),
-        lambda v: F.struct(v.alias("v"), F.lit(0).cast("long").alias("n")),
-    )
-    carried = observed.join(listed, "dimension", "left").withColumn("_first", first)
-    rows = carried.select(*by, "dimension", F.explode(F.when(F.col("_first"), F.concat(own, zeros)).otherwise(own)).alias("r"))
-    merged = rows.groupBy(*by, "dimension", F.col("r.v").alias("value")).agg(F.sum("r.n").cast("long").alias("events"))
+    # Every listed value appears for every group of ``by``, with 0 events if unseen.
+    listed = weights.select("dimension", "value")
+    if by:
+        listed = observed.select(*by, "dimension").distinct().join(listed, "dimension")
+    rows = observed.unionByName(listed.withColumn("events", F.lit(0).cast("long")))
+    merged = rows.groupBy(*by, "dimension", "value").agg(F.sum("events").alias("events"))
     total = F.sum("events").over(Window.partitionBy(*by, "dimension"))
     shares = merged.withColumn("share", F.try_divide(F.col("events").cast("double"), total))
-    out = shares.join(F.broadcast(_expected(weights)), ["dimension", "value"], "left")
+    out = shares.join(_expected(weights), ["dimension", "value"], "left")
     return out.select(*by, "dimension", "value", "events", "share", "expected_share")
 
 

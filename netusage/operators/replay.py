@@ -20,13 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.time import minute_start
-from netusage.operators.common import bounded_broadcast
 from netusage.operators.metrics import window_metrics
-from netusage.session import shared_dir
+from netusage.session import run_folder
 
 DEFAULT_TRIGGER_SECONDS = 30
-# Batch watermarks broadcast to every task: five years of 30-second batches.
-MAX_BATCHES_BROADCAST = 5 * 366 * 2880
 DEFAULT_DELAY_SECONDS = 120
 WINDOW_SECONDS = 60
 
@@ -78,13 +75,11 @@ def classify_lateness(
     ``late`` is true when the record's minute window ends at or before the
     watermark in force for its arrival batch.
     """
-    # One row per arrival batch (bounded by the time span, not the data).  It is
-    # checkpointed once, so the size check and the join read it instead of
-    # recomputing it, and broadcast so that a burst batch holding many records
-    # is not gathered into one task.
-    shared_dir(events.sparkSession)
-    marks = batch_watermarks(events, arrival, trigger_seconds, delay_seconds).checkpoint()
-    marks = bounded_broadcast(marks, MAX_BATCHES_BROADCAST)
+    # One row per arrival batch, stored so that Spark knows its size and can
+    # broadcast it; a burst batch is then not gathered into one task.
+    path = run_folder(events.sparkSession, "batch-watermarks")
+    batch_watermarks(events, arrival, trigger_seconds, delay_seconds).write.parquet(path)
+    marks = events.sparkSession.read.parquet(path)
     tagged = events.withColumn("batch", _batch_of(arrival, trigger_seconds)).join(marks, "batch")
     window_start = minute_start("timestamp")
     window_end = window_start + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")

@@ -24,7 +24,7 @@ from netusage.operators.daily import daily_stats
 from netusage.schema import DAILY_SCHEMA
 from netusage.session import shared_dir
 from netusage.sources.sinks import replace_partitions
-from netusage.sources.tables import between_days, read_metrics
+from netusage.sources.tables import read_metrics
 
 log = logging.getLogger(__name__)
 
@@ -107,14 +107,13 @@ def run_nightly(spark: SparkSession, metrics_path: str, table_path: str, first:
       the run as a whole report failure once the other dates are done.
     """
     shared_dir(spark)  # the summary is checkpointed below the shared folder
-    metrics = read_metrics(spark, metrics_path)
+    metrics = read_metrics(spark, metrics_path, first, last)
     gate = availability(metrics, first, last).persist()
     try:
         available = [r["date"] for r in gate.where("available").select("date").collect()]
         missing = [r["date"] for r in gate.where(~F.col("available")).select("date").collect()]
         if available:
-            in_range = between_days(metrics, "window_start", first, last)
-            wanted = in_range.where(utc_date("window_start").isin(available))
+            wanted = metrics.where(utc_date("window_start").isin(available))
             replace_days(daily_stats(wanted), table_path)
         stored = read_daily_table(spark, table_path)
         checked = validation_summary(stored, first, last)
@@ -138,7 +137,7 @@ def run_nightly(spark: SparkSession, metrics_path: str, table_path: str, first:
 def main(argv: list[str] | None = None) -> int:
     """Command line for the daily rollup.
 
-    ``--date D`` rolls up one UTC day; ``--from D1 --to D2`` runs the nightly
+    ``--date D`` rolls up one UTC day and exits with status 1 if it had no input; ``--from D1 --to D2`` runs the nightly
     gate/rollup/validation over a range and exits with status 1 when any day
     had no input (after doing the others).  Malformed dates are rejected.
     """
@@ -163,10 +162,9 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"daily-stats-{first}-{last}").getOrCreate()
     if args.date:
-        run_daily_job(spark, args.metrics, args.table, first)
-        return 0
+        return 0 if run_daily_job(spark, args.metrics, args.table, first) else 1
     result = run_nightly(spark, args.metrics, args.table, first, last)
-    result.summary.show(400, truncate=False)
+    result.summary.show((last - first).days + 1, truncate=False)
     return 0 if result.ok else 1
 
 

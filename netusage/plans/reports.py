@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from netusage.operators import approx, checks, mix, quality
 from netusage.operators import reports as report_ops
-from netusage.operators.common import bounded_broadcast
 from netusage.operators.spikes import spike_alerts
 from netusage.schema import ARCHIVE_COLUMNS
 from netusage.session import run_folder
@@ -24,7 +23,7 @@ VALIDATION_RANGE = (dt.date(2025, 10, 15), dt.date(2025, 11, 30))
 
 def _regions(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = read_table(spark, data_dir, "traffic_weights")
-    return bounded_broadcast(weights.where(F.col("dimension") == "region").select("value"))
+    return weights.where(F.col("dimension") == "region").select("value")
 
 
 def recent_activity(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

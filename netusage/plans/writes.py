@@ -30,7 +30,7 @@ from netusage.sources.sinks import (
     write_archive,
     write_table,
 )
-from netusage.sources.tables import read_table
+from netusage.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def daily_stats_job(spark: SparkSession, data_dir: str, day: dt.date | None = No
     """Roll one day (default: the latest day of the metrics) into the daily table and return the table."""
     folder = run_folder(spark, "daily-job")
     table = stage_daily_table(spark, data_dir, folder)
-    metrics_path = stage_metrics_table(spark, data_dir, folder)
+    metrics_path = table_path(data_dir, "real_time_metrics")
     day = day or latest_day(spark.read.parquet(metrics_path))
     if day is not None:
         run_daily_job(spark, metrics_path, table, day)
@@ -76,7 +76,7 @@ def nightly_daily_run(
     """Gate, roll up, replace and validate each date of a range; returns the per-date summary."""
     folder = run_folder(spark, "nightly")
     table = stage_daily_table(spark, data_dir, folder)
-    metrics_path = stage_metrics_table(spark, data_dir, folder)
+    metrics_path = table_path(data_dir, "real_time_metrics")
     result = run_nightly(spark, metrics_path, table, first, last)
     return result.summary
 

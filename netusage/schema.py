@@ -154,7 +154,7 @@ AMOUNT_TYPES = ["balance_recharge"]
 TOWER_RANGE = {"call": (1000, 9999), "sms": (1000, 9999), "data_session": (1000, 9999)}
 
 # A masked subscriber number: the country prefix 770, four digits, four asterisks.
-MASKED_MSISDN_PATTERN = r"^770[0-9]{4}\*{4}$"
+MASKED_MSISDN_PATTERN = r"\A770[0-9]{4}\*{4}\z"
 
 # --- Planned load over the local day --------------------------------------
 # Local time-of-day bands of the traffic plan: (name, first hour, end hour, load factor).

@@ -90,20 +90,20 @@ def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("timestamp"))
 
 
-def write_archive(events: DataFrame, path: str, files_per_day: int = 4) -> None:
+def write_archive(events: DataFrame, path: str) -> None:
     """Write the keyed event archive (one row per event_id) as a new table partitioned by event date.
 
-    Each date is written as ``files_per_day`` files (rows split by a hash),
-    instead of one file per task and date.  Events without a time go to the
+    Rows are regrouped by date into tasks of the session's advisory size, so a
+    small date is one file and a large one is written by many tasks.  Events without a time go to the
     NULL date partition.
     """
-    dated = clustered(_dated(events), ["event_date"], files_per_day)
+    dated = _dated(events).hint("rebalance", "event_date")
     dated.write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
 def append_to_archive(events: DataFrame, path: str) -> None:
     """Append events to the keyed event archive, in its event-date layout."""
-    dated = clustered(_dated(events), ["event_date"])
+    dated = _dated(events).hint("rebalance", "event_date")
     dated.write.mode("append").partitionBy("event_date").parquet(path)
 
 
@@ -116,15 +116,17 @@ def publish_messages_to_kafka(encoded: DataFrame, servers: str, topic: str) -> N
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def write_batch_idempotently(batch: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
+def write_batch_idempotently(
+    batch: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None, gathered: bool = True
+) -> None:
     """Write one stream micro-batch so that a replay of the same batch replaces it.
 
     The batch id becomes the innermost partition; dynamic overwrite then swaps
-    only this batch's folders.
+    only this batch's folders.  ``gathered`` makes one file per partition, which
+    suits totals; rows as numerous as the input are written where they are.
     """
     out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    # A batch is small by nature (one trigger interval): one file per partition.
-    replace_partitions(out, path, list(partition_by or []) + ["batch_id"], files_per_partition=1)
+    replace_partitions(out, path, list(partition_by or []) + ["batch_id"], files_per_partition=1 if gathered else None)
 
 
 # Batch id given to rows rewritten by a compaction.
