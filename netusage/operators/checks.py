@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.time import utc_date
+from netusage.operators.daily import daily_stats
+from netusage.schema import DAILY_COLUMNS
 from netusage.sources.tables import between_days
 
 log = logging.getLogger(__name__)
@@ -101,3 +103,41 @@ def minute_coverage(metrics: DataFrame) -> DataFrame:
         "last_minute",
         "longest_gap_minutes",
     )
+
+
+def reconcile_daily(stored: DataFrame, metrics: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Keys of the stored daily table that don't agree with a rollup of the minute metrics.
+
+    Only dates with metric rows are compared.  ``status`` is ``missing`` (not
+    stored), ``extra`` (only stored), ``repeated`` (several rows on a side) or
+    ``changed`` (a figure differs by more than ``tolerance`` of the larger one).
+    Both sides are stacked and grouped once, which also matches NULL keys.
+    """
+    key, figures = DAILY_COLUMNS[:3], DAILY_COLUMNS[3:]
+    dates = metrics.select(utc_date("window_start").alias("date")).distinct()
+    old = stored.select(*DAILY_COLUMNS).join(dates, "date", "left_semi").withColumn("_stored", F.lit(True))
+    new = daily_stats(metrics).select(*DAILY_COLUMNS).withColumn("_stored", F.lit(False))
+
+    sides = {"old": F.col("_stored"), "new": ~F.col("_stored")}
+    totals = []
+    for side, mine in sides.items():
+        totals.append(F.count(F.when(mine, 1)).alias(f"{side}_rows"))
+        totals.append(F.sum(F.when(mine, F.col("total_events"))).alias(f"{side}_events"))
+        # With one row on a side, the maximum is that row's figure.
+        totals += [F.max(F.when(mine, F.col(c))).alias(f"{side}_{c}") for c in figures]
+    both = old.unionByName(new).groupBy(*key).agg(*totals)
+
+    changed = F.lit(False)
+    for c in figures:
+        a, b = F.col(f"old_{c}"), F.col(f"new_{c}")
+        apart = F.abs(a - b) > F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+        changed = changed | (a.isNull() != b.isNull()) | F.coalesce(apart, F.lit(False))
+    status = (
+        F.when(F.col("old_rows") == 0, "missing")
+        .when(F.col("new_rows") == 0, "extra")
+        .when((F.col("old_rows") > 1) | (F.col("new_rows") > 1), "repeated")
+        .when(changed, "changed")
+    )
+    return both.select(
+        *key, status.alias("status"), F.col("old_events").alias("stored_events"), F.col("new_events").alias("current_events")
+    ).where(F.col("status").isNotNull())

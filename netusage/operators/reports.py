@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.numeric import to_rounded_decimal
+from netusage.functions.text import mask_msisdn
 from netusage.functions.time import utc_date
 from netusage.schema import ALL_REGIONS_LABEL
 from netusage.sources.tables import between_days
@@ -98,3 +99,20 @@ def daily_report(stats: DataFrame, day: dt.date) -> DataFrame:
         to_rounded_decimal("total_data_tb", 4).alias("data_tb"),
         to_rounded_decimal("total_amount", 2).alias("amount"),
     ).orderBy(F.col("total_events").desc(), F.col("event_type").asc_nulls_first(), F.col("region").asc_nulls_first())
+
+
+def data_per_user_by_day(events: DataFrame) -> DataFrame:
+    """Data traffic per UTC date and region, divided by the distinct numbers that caused it.
+
+    Numbers are masked first, so a number's masked and full forms are one user.
+    Traffic is summed per user before it is summed per region: a region holding
+    most events reaches its final group as one row per user and task.
+    """
+    used = events.where(F.col("timestamp").isNotNull() & F.col("msisdn").isNotNull() & F.col("data_mb").isNotNull())
+    per_user = used.groupBy(utc_date("timestamp").alias("date"), "region", mask_msisdn("msisdn").alias("user")).agg(
+        F.sum("data_mb").alias("data_mb")
+    )
+    totals = per_user.groupBy("date", "region").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("data_mb").alias("total_data_mb")
+    )
+    return totals.withColumn("data_per_user_mb", F.col("total_data_mb") / F.col("users"))

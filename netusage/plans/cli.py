@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netusage.plans import batch, reports, streams, writes
+from netusage.plans import batch, reports, streams, topic_refresh, writes
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "decoded_messages": batch.decoded_messages,
@@ -57,6 +57,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "duration_percentiles_by_type_day": reports.duration_percentiles_by_type_day,
     "approx_distinct_numbers_by_region_day": reports.approx_distinct_numbers_by_region_day,
     "traffic_spike_alerts": reports.traffic_spike_alerts,
+    "anomalies_table": reports.anomalies_table,
+    "daily_stats_reconciliation": reports.daily_stats_reconciliation,
+    "data_per_user_by_day": reports.data_per_user_by_day,
+    "topic_lost_offsets": reports.topic_lost_offsets,
+    "incremental_topic_refresh": topic_refresh.incremental_topic_refresh,
     "stream_event_archive": streams.stream_event_archive,
     "stream_anomaly_findings": streams.stream_anomaly_findings,
     "stream_deduplicated_events": streams.stream_deduplicated_events,

@@ -60,7 +60,8 @@ def _absent(name: str) -> str:
 
 # Every topic record decoded: partition, offset, arrival, payload text, decodable,
 # field_errors and the ten event fields.
-DECODED_MESSAGES_RELATION = f"""
+def _decoded(records: str) -> str:
+    return f"""
 SELECT "partition", "offset", "timestamp" AS arrival, payload,
        decodable,
        decodable AND NOT ((({_absent('duration_seconds')}) OR {_int_ok('duration_seconds')})
@@ -88,11 +89,14 @@ FROM (
   FROM (
     SELECT "partition", "offset", "timestamp", payload,
            COALESCE(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, FALSE) AS decodable
-    FROM (SELECT "partition", "offset", "timestamp", decode(value) AS payload FROM usage_messages)
+    FROM (SELECT "partition", "offset", "timestamp", decode(value) AS payload FROM {records})
   )
 )
 """
 
+
+DECODED_MESSAGES_RELATION = _decoded("usage_messages")
+
 DECODED_MESSAGES_SQL = f"""
 SELECT "partition", "offset", decodable, field_errors, event_id, msisdn, event_type, event_subtype,
        duration_seconds, data_mb, amount, region, cell_tower_id, "timestamp"
@@ -507,6 +511,61 @@ SELECT date, CAST(count(*) AS BIGINT) AS covered_minutes, count(*) / 1440 AS cov
 FROM g GROUP BY date
 """
 
+DAILY_STATS_RECONCILIATION_SQL = f"""
+WITH c AS ({DAILY_STATS_SQL}),
+cur AS (SELECT date, event_type, region, count(*) AS n, sum(total_events) AS events, any_value(c) AS r FROM c GROUP BY ALL),
+sto AS (SELECT date, event_type, region, count(*) AS n, sum(total_events) AS events, any_value(s) AS r
+        FROM stored_daily_stats s WHERE date IN (SELECT date FROM c) GROUP BY ALL),
+j AS (SELECT COALESCE(sto.date, cur.date) AS date,
+             CASE WHEN sto.n IS NULL THEN cur.event_type ELSE sto.event_type END AS event_type,
+             CASE WHEN sto.n IS NULL THEN cur.region ELSE sto.region END AS region,
+             CASE WHEN sto.n IS NULL THEN 'missing' WHEN cur.n IS NULL THEN 'extra'
+                  WHEN sto.n > 1 OR cur.n > 1 THEN 'repeated'
+                  WHEN {" OR ".join(
+                      f"(sto.r.{f} IS NULL) <> (cur.r.{f} IS NULL) OR COALESCE(abs(sto.r.{f} - cur.r.{f})"
+                      f" > 1e-9 * greatest(abs(sto.r.{f}), abs(cur.r.{f})), FALSE)"
+                      for f in ("total_events", "total_duration_hours", "total_data_tb", "total_amount",
+                                "avg_duration_seconds", "avg_data_per_user_mb"))} THEN 'changed' END AS status,
+             CAST(sto.events AS BIGINT) AS stored_events, CAST(cur.events AS BIGINT) AS current_events
+      FROM sto FULL JOIN cur ON sto.date = cur.date AND sto.event_type IS NOT DISTINCT FROM cur.event_type
+                            AND sto.region IS NOT DISTINCT FROM cur.region)
+SELECT * FROM j WHERE status IS NOT NULL
+"""
+
+DATA_PER_USER_BY_DAY_SQL = f"""
+SELECT {_date('"timestamp"')} AS date, region, count(DISTINCT substr(msisdn, 1, 7)) AS users,
+       sum(data_mb) AS total_data_mb, sum(data_mb) / count(DISTINCT substr(msisdn, 1, 7)) AS data_per_user_mb
+FROM ({DEDUPLICATED_EVENTS_SQL}) e
+WHERE "timestamp" IS NOT NULL AND msisdn IS NOT NULL AND data_mb IS NOT NULL
+GROUP BY ALL
+"""
+
+# The records of both topic dumps, each once; the first dump's copy holds.
+_BOTH_DUMPS = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY dump, "timestamp") AS copy
+  FROM (SELECT *, 1 AS dump FROM usage_messages UNION ALL BY NAME SELECT *, 2 AS dump FROM usage_messages_next))
+WHERE copy = 1
+"""
+
+TOPIC_LOST_OFFSETS_SQL = f"""
+SELECT topic, "partition", "offset" + 1 AS first_offset, after - 1 AS last_offset, after - "offset" - 1 AS lost,
+       "timestamp" AS arrived_before, arrived_after
+FROM (SELECT *, lead("offset") OVER w AS after, lead("timestamp") OVER w AS arrived_after
+      FROM ({_BOTH_DUMPS}) WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+WHERE after > "offset" + 1
+"""
+
+
+def _usable(records: str) -> str:
+    return f'SELECT * FROM ({_decoded(records)}) WHERE decodable AND "timestamp" IS NOT NULL'
+
+
+INCREMENTAL_TOPIC_REFRESH_SQL = f"""
+SELECT *, date IN (SELECT {_date('"timestamp"')} FROM ({_usable(f"({_BOTH_DUMPS} AND dump = 2)")})) AS refreshed
+FROM ({_daily(_minute_totals(_usable(f"({_BOTH_DUMPS})")))})
+"""
+
 # Statement per job name.
 EXPECTED_SQL = {
     "decode_event_messages": DECODED_MESSAGES_SQL,
@@ -550,4 +609,8 @@ EXPECTED_SQL = {
     "nightly_daily_run": NIGHTLY_DAILY_RUN_SQL,
     "archive_merge_messages": ARCHIVE_MERGE_MESSAGES_SQL,
     "metrics_minute_coverage": METRICS_MINUTE_COVERAGE_SQL,
+    "daily_stats_reconciliation": DAILY_STATS_RECONCILIATION_SQL,
+    "data_per_user_by_day": DATA_PER_USER_BY_DAY_SQL,
+    "topic_lost_offsets": TOPIC_LOST_OFFSETS_SQL,
+    "incremental_topic_refresh": INCREMENTAL_TOPIC_REFRESH_SQL,
 }

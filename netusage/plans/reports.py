@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netusage.operators import approx, checks, mix, quality
 from netusage.operators import reports as report_ops
+from netusage.operators.offsets import lost_offsets
 from netusage.operators.spikes import spike_alerts
 from netusage.schema import ARCHIVE_COLUMNS
 from netusage.session import run_folder
@@ -145,7 +146,41 @@ def approx_distinct_numbers_by_region_day(spark: SparkSession, data_dir: str) ->
 
 def traffic_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append alerts for minutes whose traffic jumps sharply above normal to the anomalies table; return them."""
-    alerts = spike_alerts(read_table(spark, data_dir, "real_time_metrics"))
+    alerts = spike_alerts(read_table(spark, data_dir, "live_minute_metrics"))
     table = f"{run_folder(spark, 'spike-alerts')}/anomalies"
     append_anomalies(alerts, table)
     return spark.read.parquet(table)
+
+
+def anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of the archive check, the record check and the traffic alerts, appended to one table."""
+    table = f"{run_folder(spark, 'all-findings')}/anomalies"
+    shared = ["event_id", "event_type", "anomaly_type", "anomaly_description"]
+    place = F.format_string(" (partition %d, offset %d)", "partition", "offset")
+    records = message_contract_violations(spark, data_dir).withColumn(
+        "anomaly_description", F.concat("anomaly_description", place)
+    )
+    archived = quality.contract_violations(read_table(spark, data_dir, "usage_events"), _regions(spark, data_dir))
+    alerts = spike_alerts(read_table(spark, data_dir, "live_minute_metrics"))
+    for findings in (archived, records, alerts):
+        append_anomalies(findings.select(*shared), table)
+    return spark.read.parquet(table)
+
+
+def daily_stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily rows that don't agree with what the minute metrics give now."""
+    metrics = read_table(spark, data_dir, "real_time_metrics")
+    return checks.reconcile_daily(read_table(spark, data_dir, "stored_daily_stats"), metrics)
+
+
+def data_per_user_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average data traffic per real user, region and day."""
+    events = quality.deduplicate_events(read_table(spark, data_dir, "usage_events"))
+    return report_ops.data_per_user_by_day(events)
+
+
+def topic_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of topic offsets that were lost before either dump could read them."""
+    return lost_offsets(
+        read_table(spark, data_dir, "usage_messages"), read_table(spark, data_dir, "usage_messages_next")
+    )

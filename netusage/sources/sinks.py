@@ -16,6 +16,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netusage.schema import ANOMALY_COLUMNS
+
 log = logging.getLogger(__name__)
 
 
@@ -64,8 +66,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def append_anomalies(findings: DataFrame, path: str) -> None:
-    """Append findings to the anomalies table, stamped with ``detected_at``."""
-    findings.withColumn("detected_at", F.current_timestamp()).write.mode("append").parquet(path)
+    """Append findings to the anomalies table, stamped with ``detected_at``.
+
+    The columns that all kinds of finding share come first, then the finding's own.
+    """
+    details = [c for c in findings.columns if c not in ANOMALY_COLUMNS]
+    stamped = findings.withColumn("detected_at", F.current_timestamp()).select(*ANOMALY_COLUMNS, *details)
+    stamped.write.mode("append").parquet(path)
 
 
 def write_quarantine(records: DataFrame, path: str) -> None:

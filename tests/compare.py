@@ -12,6 +12,7 @@ import pandas as pd
 
 TABLES = [
     "usage_messages",
+    "usage_messages_next",
     "usage_events",
     "real_time_metrics",
     "stored_daily_stats",

@@ -199,3 +199,41 @@ def test_job_command_line_writes_a_result(spark, sf001, capsys):
     assert "daily_report:" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["no_such_job", sf001, out])
+
+
+def test_anomalies_table_holds_the_findings_of_all_three_checks(spark, sf0001):
+    from netusage.plans import reports
+    from netusage.schema import ANOMALY_COLUMNS
+
+    found = reports.anomalies_table(spark, sf0001)
+    alerts = reports.traffic_spike_alerts(spark, sf0001)
+    parts = [reports.contract_violations(spark, sf0001), reports.message_contract_violations(spark, sf0001), alerts]
+    assert found.columns == ANOMALY_COLUMNS and alerts.columns[:5] == ANOMALY_COLUMNS
+    assert found.count() == sum(p.count() for p in parts)
+    spikes = found.where("anomaly_type = 'traffic_spike'")
+    assert spikes.count() == alerts.count() and spikes.where("event_id IS NOT NULL").count() == 0
+
+
+def test_loading_a_topic_dump_again_changes_nothing(spark, sf0001, tmp_path):
+    from netusage.plans.daily_jobs import read_daily_table
+    from netusage.plans.topic_refresh import load_first_dump, load_later_dump
+
+    records, table = f"{tmp_path}/records", f"{tmp_path}/daily"
+    first, later = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("usage_messages", "usage_messages_next"))
+    load_first_dump(spark, first.limit(0), records, table)
+    assert read_daily_table(spark, table).count() == 0
+    assert load_later_dump(spark, later, records, table)
+    before = read_daily_table(spark, table).collect()
+    assert load_later_dump(spark, later, records, table) == []
+    assert sorted(map(str, read_daily_table(spark, table).collect())) == sorted(map(str, before))
+
+
+def test_lost_offsets_are_found_across_stretches(spark, monkeypatch):
+    from netusage.operators import offsets
+    from tests.helpers import ts
+
+    monkeypatch.setattr(offsets, "STRETCH", 4)
+    rows = [("t", 0, o, ts("2025-11-09 10:00:00")) for o in (1, 2, 5, 6, 7, 8, 17, 17)]
+    held = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    got = offsets.lost_offsets(held, held.limit(0)).collect()
+    assert sorted((r.first_offset, r.last_offset, r.lost) for r in got) == [(3, 4, 2), (9, 16, 8)]

@@ -122,10 +122,11 @@ def test_activity_by_local_hour_has_all_hours(spark):
 
 def _brute_force_spikes(minutes: pd.DataFrame, lookback=60, threshold=3.0, min_events=5, min_history=10):
     out = set()
+    covered = pd.Index(sorted(minutes["t"].unique()))
     for (typ, region), g in minutes.groupby(["event_type", "region"], dropna=False):
-        g = g.sort_values("t")
+        counts = g.set_index("t")["event_count"].reindex(covered, fill_value=0)
         for _, row in g.iterrows():
-            hist = g[(g.t >= row.t - lookback * 60) & (g.t < row.t)]["event_count"]
+            hist = counts[(covered >= row.t - lookback * 60) & (covered < row.t)]
             if len(hist) < min_history or row.event_count < min_events:
                 continue
             if row.event_count > hist.mean() + threshold * hist.std(ddof=0):
@@ -142,10 +143,13 @@ def test_spike_alerts_match_brute_force(spark):
         if i in (70, 150):
             count = 40  # made-up bursts
         rows.append((t, t + dt.timedelta(minutes=1), "call", count, None, None, None, "Zhelken", t + dt.timedelta(minutes=3)))
+        if i == 140:  # a made-up burst of a group that was silent until then
+            rows.append((t, t + dt.timedelta(minutes=1), "sms", 9, None, None, None, "Zhelken", t + dt.timedelta(minutes=3)))
         if i % 2 == 0:
             rows.append((t, t + dt.timedelta(minutes=1), "sms", 1 + (i % 5), None, None, None, None, t + dt.timedelta(minutes=3)))
     # A replay of the burst minute must not change anything.
-    rows.append(rows[140][:8] + (rows[140][8] + dt.timedelta(hours=1),))
+    burst = next(r for r in rows if r[3] == 40)
+    rows.append(burst[:8] + (burst[8] + dt.timedelta(hours=1),))
     metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
     got = {(int(r.window_start.timestamp()), r.event_type, r.region) for r in spike_alerts(metrics).collect()}
     pdf = pd.DataFrame(rows, columns=METRICS_SCHEMA.fieldNames()).drop_duplicates(
@@ -154,7 +158,7 @@ def test_spike_alerts_match_brute_force(spark):
     pdf["t"] = pdf["window_start"].map(lambda x: int(x.timestamp()))
     minutes = pdf.groupby(["t", "event_type", "region"], dropna=False, as_index=False)["event_count"].sum()
     want = _brute_force_spikes(minutes)
-    assert got == want and len(want) == 2
+    assert got == want and len(want) == 3
 
 
 def test_watermark_delay_profile_against_exact_values(spark, sf001):
