@@ -40,6 +40,21 @@ SYMBOLS = 1 << 16
 """Ids and new symbols of a shard fit 16 bits as long as the vocabulary does."""
 
 
+def runs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of ``pairs`` in the order of their values, where each value begins there, and how often it occurs."""
+    if pairs.dtype == np.uint32 and len(pairs) < 1 << 32:
+        # Value and place in one integer: a plain sort is several times faster than argsort.
+        keyed = pairs.astype(np.uint64) << np.uint64(32)
+        keyed |= np.arange(len(pairs), dtype=np.uint64)
+        keyed.sort()
+        places, ordered = keyed.astype(np.uint32), (keyed >> np.uint64(32)).astype(np.uint32)
+    else:
+        places = np.argsort(pairs, kind="stable")
+        ordered = pairs[places]
+    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return places, firsts, np.diff(firsts, append=len(pairs))
+
+
 def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (pairs of symbols), ids behind each rule's symbol, and the shortened sequence.
 
@@ -55,15 +70,19 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8)
         if len(symbols) < 2:
             break
         pairs = (symbols[:-1] << kind(width)) | symbols[1:]
-        found, counts = np.unique(pairs, return_counts=True)
-        found, counts = found[counts >= least], counts[counts >= least]
+        places, firsts, counts = runs(pairs)
+        frequent = np.flatnonzero(counts >= least)
         share = (room - len(rules)) // (rounds - done)
-        if len(found) > share:
-            found = np.sort(found[np.argsort(-counts, kind="stable")[:share]])
-        if not len(found):
+        if len(frequent) > share:
+            frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[:share]])
+        if not len(frequent):
             break
-        rank = np.searchsorted(found, pairs)
-        hits = np.flatnonzero(found[np.minimum(rank, len(found) - 1)] == pairs)
+        found = pairs[places[firsts[frequent]]]
+        ranks = np.full(len(counts), -1, np.int32)
+        ranks[frequent] = np.arange(len(frequent), dtype=np.int32)
+        rank = np.empty(len(pairs), np.int32)
+        rank[places] = np.repeat(ranks, counts)
+        hits = np.flatnonzero(rank >= 0)
         # Of hits that overlap, every other one is replaced.
         begins = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
         order = np.arange(len(hits)) - np.repeat(begins, np.diff(begins, append=len(hits)))

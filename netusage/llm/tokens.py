@@ -6,6 +6,7 @@ import array
 import functools
 import os
 import re
+import string
 
 from tokenizers import Tokenizer
 
@@ -13,8 +14,16 @@ WORD_LIMIT = 1_000_000
 """Words a process remembers before it starts afresh; bounds its memory, not the result."""
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-SIGNS = ".,;:!?"
+SIGNS = string.punctuation.replace("'", "")
 """A token never spans a letter and one of these behind it."""
+SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+"""Bytes that the vocabulary writes as the character of their number; the others follow from 256 on."""
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
+
+
+def is_latin(word: str) -> bool:
+    """Whether a word is made of Latin letters alone, with or without accents."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
 
 
 class _SpacedWord(Exception):
@@ -30,13 +39,17 @@ class _Words(dict):
         self.line_end, self.signs = encode("\n"), {"": b""}
 
     def __missing__(self, word: str) -> bytes:
+        if is_latin(word):
+            return self.keep(word, self.encode_letters(" ", word))
         if not word or word[0].isspace() or word[-1].isspace():
             raise _SpacedWord
         if "\n" in word:
             first, *rest = word.split("\n")
             if all(rest) and not any(x[0].isspace() or x[-1].isspace() for x in (first, *rest)):
                 return self[first] + b"".join(self.line_end + self.new("", x) for x in rest)
-        ids = self.new(" ", word)
+        return self.keep(word, self.new(" ", word))
+
+    def keep(self, word: str, ids: bytes) -> bytes:
         if len(word) <= 64:
             if len(self) >= WORD_LIMIT:
                 self.clear()
@@ -46,7 +59,7 @@ class _Words(dict):
     def new(self, space: str, word: str) -> bytes:
         letters = word.rstrip(SIGNS)
         if letters == word or not letters[-1:].isalpha():
-            return self.encode_letters(space, word) if word.isascii() and word.isalpha() else self.encode(space + word)
+            return self.encode_letters(space, word) if is_latin(word) else self.encode(space + word)
         signs = word[len(letters) :]
         if len(signs) > 3:
             return self.encode(space + word)
@@ -74,7 +87,9 @@ class TextEncoder:
         return array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _encode_letters(self, space: str, letters: str) -> bytes:
-        """Ids of ASCII letters, which are one piece and written as they are but for the space."""
+        """Ids of Latin letters, which are one piece for the vocabulary's split pattern."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_NAMES)
         tokens = self.model.tokenize("\u0120" + letters if space else letters)
         return array.array("I", [token.id for token in tokens]).tobytes()
 

@@ -66,6 +66,12 @@ def test_encoder_equals_library():
         assert encoder(vocabulary())(text) == plain_ids(text)[:-1].tobytes(), repr(text)
 
 
+def test_encoder_equals_library_on_accents_and_signs():
+    words = ["été", "Ñandú", "ªº", "ɏɐ", "ǅ", "don't", "x's", "y'.", "a&&&", "é#$", "b_c", "(d)", "e^", "ß—", "Ŀ12", "'ll", "i\u0307", "\u00adz", "µ%"]
+    for text in (" ".join(words), " ".join(reversed(words)), "\n".join(words), " ".join(w + "," for w in words)):
+        assert encoder(vocabulary())(text) == plain_ids(text)[:-1].tobytes(), repr(text)
+
+
 def test_packing(docs, empty):
     rows = packing.pack(docs, vocabulary(), longest=64).collect()
     texts = [(r.doc_id, plain_ids(r.text)) for r in docs.collect()]
