@@ -16,26 +16,28 @@ from netusage.llm.common import documents, stored
 FEATURES = ("length", "upper", "symbols", "stops", "digits", "word_length", "repeats", "distinct", "lines")
 UPPER, LOWER, DIGITS = (np.frombuffer(x, np.uint8) for x in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789"))
 STOPS, SYMBOLS = (np.frombuffer(x, np.uint8) for x in (b".,;:?", b"!#$%&*+/<=>@[\\]^_`{|}~"))
+PLAIN = {"size": 120, "words": 20, "upper": 2, "lower": 100, "stops": 2}
+"""Counts of twenty words of plain prose.  Every text gets them on top, so that a few words make no extreme rates."""
 
 
 def statistics(text: bytes) -> list[float]:
     """Log rates of what a text (UTF-8) consists of, one value for each of ``FEATURES``."""
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     words = text.split()
-    n, distinct = len(words), len(set(words))
     repeats = sum(map(bytes.__eq__, words, words[1:]))
     upper, lower, digits, stops, symbols = (int(counts[x].sum()) for x in (UPPER, LOWER, DIGITS, STOPS, SYMBOLS))
+    size, n, distinct = len(text) + PLAIN["size"], len(words) + PLAIN["words"], len(set(words)) + PLAIN["words"]
     rates = [
-        (upper + 0.5, lower + int(counts[128:].sum()) + 1),
+        (upper + PLAIN["upper"] + 0.5, lower + PLAIN["lower"] + int(counts[128:].sum()) + 1),
         (symbols + 0.5, n + 1),
-        (stops + 0.5, n + 1),
+        (stops + PLAIN["stops"] + 0.5, n + 1),
         (digits + 0.5, n + 1),
-        (len(text) + 1, n + 1),
+        (size + 1, n + 1),
         (repeats + 0.5, n + 1),
         (distinct + 0.5, n - distinct + 1),
         (int(counts[10]) + 0.5, n + 1),
     ]
-    return [np.log1p(len(text)), *(np.log(a / b) for a, b in rates)]
+    return [np.log1p(size), *(np.log(a / b) for a, b in rates)]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -240,6 +240,15 @@ def test_quality_on_held_out_documents(stored_documents, docs, empty):
     assert quality.keep_good(docs, labels).columns == docs.columns
 
 
+def test_quality_of_single_sentences(stored_documents):
+    documents, labels = stored_documents
+    good = documents.join(labels.where("quality = 1 and toxic = 0"), "doc_id").where(quality.held_out())
+    sentences = good.selectExpr("-1 - doc_id as doc_id", "concat(substring_index(text, '.', 1), '.') as text")
+    scored = quality.quality_scores(documents.select("doc_id", "text").union(sentences), labels).where("doc_id < 0")
+    found = [r.predicted for r in scored.collect()]
+    assert len(found) > 30 and np.mean(found) > 0.95
+
+
 def test_language_model(spark, stored_documents, docs, empty):
     documents, _ = stored_documents
     text = documents.where("lang = 'en' and n_chars > 3000").first().text.split(" ")
