@@ -1,94 +1,183 @@
 """Pseudo-likelihood of documents under a bidirectional window network.
 
 The network predicts each token from the tokens on both sides of it: the
-embeddings of its neighbours, weighted by their distance, give a hidden layer
-and that the class of the token.  Classes are bands of about equal frequency;
-within its class a token has its share of the corpus counts.
+embeddings of its neighbours, weighted by their distance, give a hidden layer,
+and that the token in two steps.  Classes are bands of about equal frequency;
+within its class a token is singled out by binary decisions, each of which
+depends on the hidden layer too.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netusage.llm.common import documents, stored, to_batches
 from netusage.llm.tokens import encoder
 
-OFFSETS = np.array([-2, -1, 1, 2])
+OFFSETS = (-2, -1, 1, 2)
+MARGIN = max(OFFSETS)
 ROWS, HIDDEN, CLASSES = 4096, 16, 64
 """Embedding rows (ids share them; row 0 stands for the outside of a document), hidden units, token classes."""
 
-SHAPES = {"embed": (ROWS, HIDDEN), "near": (len(OFFSETS), HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, CLASSES), "lean": (CLASSES,)}
 SLICE = 32_768
 """Tokens scored at once; bounds the memory of a task."""
+STEP = 2048
+"""Neighbouring tokens that one step of training learns from."""
 
 
 @dataclasses.dataclass
-class Frequencies:
-    """Class of every id and the log of its share of the class."""
+class Choices:
+    """Class of every id, and the decisions that lead to the id within its class.
+
+    Decisions of id x are ``nodes[first[x] : first[x] + steps[x]]``, each with the
+    side (1 or -1) that x is on.  ``odds`` has the log odds of side 1 by corpus
+    counts, so that a decision that has learnt nothing gives every id its share.
+    """
 
     classes: np.ndarray
-    shares: np.ndarray
+    first: np.ndarray
+    steps: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
+    odds: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> Frequencies:
+    def of(cls, counts: np.ndarray) -> Choices:
         """From corpus counts by id; an id never seen counts as half a token."""
         counts = counts + 0.5
-        order = np.argsort(-counts, kind="stable")
-        classes = np.empty(len(counts), np.int64)
+        size, order = len(counts), np.argsort(-counts, kind="stable")
+        classes = np.empty(size, np.int64)
         middle = np.cumsum(counts[order]) - counts[order] / 2
         classes[order] = (middle / counts.sum() * CLASSES).astype(np.int64).clip(0, CLASSES - 1)
-        return cls(classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes]))
-
-
-def start() -> dict[str, np.ndarray]:
+        # Huffman trees: frequent ids take few decisions.
+        above, side, odds = np.full(2 * size, -1), np.zeros(2 * size, np.float32), []
+        for members in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+            heap = list(zip(counts[members].tolist(), members.tolist(), strict=True))
+            heapq.heapify(heap)
+            while len(heap) > 1:
+                (less, one), (more, other) = heapq.heappop(heap), heapq.heappop(heap)
+                above[[one, other]], side[one], side[other] = size + len(odds), 1, -1
+                heapq.heappush(heap, (less + more, size + len(odds)))
+                odds.append(np.log(less / more))
+        ids, at, found = np.arange(size), np.arange(size), []
+        while len(ids := ids[inner := above[at] >= 0]):
+            at = at[inner]
+            found.append((ids, above[at] - size, side[at]))
+            at = above[at]
+        ids, nodes, sides = (np.concatenate(x) for x in zip(*found, strict=True)) if found else np.zeros((3, 0), int)
+        steps, order = np.bincount(ids, minlength=size), np.argsort(ids, kind="stable")
+        return cls(classes, np.cumsum(steps) - steps, steps, nodes[order], sides[order], np.array(odds, np.float32))
+
+    def path(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All decisions of ``tokens``: whose each is (an index), its node and side."""
+        steps = self.steps[tokens]
+        owner = np.repeat(np.arange(len(tokens)), steps)
+        places = np.arange(len(owner)) + np.repeat(self.first[tokens] - np.cumsum(steps) + steps, steps)
+        return owner, self.nodes[places], self.sides[places]
+
+
+def start(known: Choices) -> dict[str, np.ndarray]:
     """The same first parameters in every task."""
     random = np.random.default_rng(7)
-    made = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in SHAPES.items()}
-    return made | {"near": np.ones(SHAPES["near"], np.float32), "lean": np.zeros(CLASSES, np.float32)}
-
-
-def neighbours(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Embedding rows around ``places`` of a stream of ids that has -1 between documents."""
-    ids = stream[places[:, None] + OFFSETS]
-    return np.where(ids < 0, 0, ids % (ROWS - 1) + 1)
-
-
-def forward(p: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbours' embeddings, hidden layer and log probabilities of the classes."""
-    embedded = p["embed"][rows]
-    hidden = np.tanh((embedded * p["near"]).sum(axis=1) + p["bias"])
-    logits = hidden @ p["out"] + p["lean"]
-    logits -= logits.max(axis=1, keepdims=True)
-    return embedded, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def learn(p: dict[str, np.ndarray], rows: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One step of gradient descent on masked tokens."""
-    embedded, hidden, logs = forward(p, rows)
-    wrong = np.exp(logs)
-    wrong[np.arange(len(classes)), classes] -= 1
-    wrong /= len(classes)
-    inner = (wrong @ p["out"].T) * (1 - hidden**2)
-    spread = (inner[:, None, :] * p["near"]).reshape(-1, HIDDEN)
-    p["out"] -= rate * (hidden.T @ wrong)
+    normal = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
+    zeros = lambda *shape: np.zeros(shape, np.float32)
+    return {
+        "embed": normal(ROWS, HIDDEN), "near": np.ones((len(OFFSETS), HIDDEN), np.float32), "bias": zeros(HIDDEN),
+        "out": normal(HIDDEN, CLASSES), "lean": zeros(CLASSES),
+        "turn": np.concatenate([zeros(len(known.odds), HIDDEN), known.odds[:, None]], axis=1),
+    }
+
+
+@dataclasses.dataclass
+class Pass:
+    """What the network makes of a run of ids: ``logs`` has log P of each token, the rest is for training."""
+
+    rows: np.ndarray
+    embedded: np.ndarray
+    inside: np.ndarray
+    hidden: np.ndarray
+    classes: np.ndarray
+    chances: np.ndarray
+    owner: np.ndarray
+    nodes: np.ndarray
+    wrong: np.ndarray
+    logs: np.ndarray
+
+
+def forward(p: dict[str, np.ndarray], known: Choices, ids: np.ndarray) -> Pass:
+    """Predict the tokens of ``ids``, which has -1 between documents and ``MARGIN`` more ids on both sides."""
+    rows = np.where(ids < 0, 0, ids % (ROWS - 1) + 1)
+    embedded, n = p["embed"][rows], len(ids) - 2 * MARGIN
+    inside = np.flatnonzero(ids[MARGIN : MARGIN + n] >= 0)
+    tokens = ids[MARGIN + inside]
+    hidden = np.tanh(sum(embedded[MARGIN + o : MARGIN + o + n] * w for o, w in zip(OFFSETS, p["near"], strict=True)) + p["bias"])[inside]
+    chances = hidden @ p["out"] + p["lean"]
+    chances -= chances.max(axis=1, keepdims=True)
+    classes, each = known.classes[tokens], np.arange(len(tokens))
+    logs = chances[each, classes]
+    np.exp(chances, out=chances)
+    total = chances.sum(axis=1, keepdims=True)
+    chances /= total
+    owner, nodes, sides = known.path(tokens)
+    turns = p["turn"][nodes]
+    agree = sides * (np.einsum("nh,nh->n", hidden[owner], turns[:, :-1]) + turns[:, -1])
+    miss = 1 / (1 + np.exp(agree))
+    logs = logs - np.log(total[:, 0]) + np.bincount(owner, np.minimum(agree, 0) - np.log1p(np.exp(-np.abs(agree))), len(tokens))
+    return Pass(rows, embedded, inside, hidden, classes, chances, owner, nodes, -sides * miss, logs)
+
+
+def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row of ``table``; a row may come several times."""
+    width = table.shape[1]
+    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).reshape(-1), values.reshape(-1))
+
+
+def learn(p: dict[str, np.ndarray], known: Choices, ids: np.ndarray, rate: float) -> None:
+    """One step of gradient descent on all tokens of ``ids``, given as for ``forward``."""
+    f = forward(p, known, ids)
+    n = len(f.classes)
+    if not n:
+        return
+    wrong = f.chances
+    wrong[np.arange(n), f.classes] -= 1
+    wrong /= n
+    back = wrong @ p["out"].T
+    add_rows(back, f.owner, p["turn"][f.nodes, :-1] * (f.wrong / n)[:, None])
+    inner = np.zeros((len(ids) - 2 * MARGIN, HIDDEN), np.float32)
+    inner[f.inside] = back * (1 - f.hidden**2)
+    p["out"] -= rate * (f.hidden.T @ wrong)
     p["lean"] -= rate * wrong.sum(axis=0)
-    p["near"] -= rate * np.einsum("nh,noh->oh", inner, embedded)
     p["bias"] -= rate * inner.sum(axis=0)
-    # A row's steps are added up; frequent rows would otherwise take only the last.
-    order = np.argsort(rows.ravel(), kind="stable")
-    used, first = np.unique(rows.ravel()[order], return_index=True)
-    p["embed"][used] -= 8 * rate * np.add.reduceat(spread[order], first, axis=0)
+    # Rare decisions move by a fixed part of their error each time, frequent ones by their mean error.
+    times = np.bincount(f.nodes, minlength=1)[f.nodes]
+    moves = np.empty((len(times), HIDDEN + 1), np.float32)
+    moves[:, -1] = -f.wrong * rate * np.minimum(0.06, 0.6 / times)
+    np.multiply(f.hidden[f.owner], moves[:, -1:], out=moves[:, :-1])
+    add_rows(p["turn"], f.nodes, moves)
+    spread = np.zeros_like(f.embedded)
+    for near, offset in zip(p["near"], OFFSETS, strict=True):
+        part = slice(MARGIN + offset, MARGIN + offset + len(inner))
+        spread[part] += inner * near
+        near -= rate * np.einsum("nh,nh->h", inner, f.embedded[part])
+    add_rows(p["embed"], f.rows, -8 * rate * spread)
+
+
+def spans(stream: np.ndarray, size: int) -> list[np.ndarray]:
+    """Runs of ``size`` places that cover a stream, each with ``MARGIN`` more on both sides."""
+    return [stream[i : i + size + 2 * MARGIN] for i in range(0, len(stream) - 2 * MARGIN, size)]
 
 
 def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Names and sizes of some documents, and their ids with -1 around each."""
-    gap, names, held, filled = np.full(2, -1, np.int64), [], [], 0
+    gap, names, held, filled = np.full(MARGIN, -1, np.int64), [], [], 0
     pack = lambda: (names, np.array([len(x) for x in held]), np.concatenate([gap, *(y for x in held for y in (x, gap))]))
     for batch in batches:
         for doc_id, ids in zip(batch["doc_id"], batch["ids"], strict=True):
@@ -102,36 +191,40 @@ def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarra
         yield pack()
 
 
-def train(ids: DataFrame, known: Frequencies, share: float = 0.15, rate: float = 0.5) -> dict[str, np.ndarray]:
-    """Train on all documents: each task masks ``share`` of its tokens, then parameters are averaged.
+def train(ids: DataFrame, shared: Broadcast[Choices], share: float = 0.15, rate: float = 0.5) -> dict[str, np.ndarray]:
+    """Train on all documents: each task learns from ``share`` of its runs of tokens, then parameters are averaged.
 
     Tasks start from the same parameters; the average weighs them by the tokens
-    they learnt from.  Spark adds the parameters up, so the driver receives one
-    network, whatever the number of tasks.
+    they learnt from, and each decision by how often a task met it.  Spark adds
+    the parameters up, so the driver receives one network, whatever the number
+    of tasks.
     """
     schema = pa.schema([("place", pa.int32()), ("value", pa.float32()), ("tokens", pa.int64())])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        p, tokens, random = start(), 0, np.random.default_rng(11)
+        known, random = shared.value, np.random.default_rng(11)
+        p, met = start(known), np.zeros(len(known.classes), np.int64)
         for _, _, stream in streams(batches):
-            places = np.flatnonzero((stream >= 0) & (random.random(len(stream)) < share))
-            random.shuffle(places)
-            for i in range(0, len(places), 512):
-                part = places[i : i + 512]
-                learn(p, neighbours(stream, part), known.classes[stream[part]], rate)
-            tokens += len(places)
-        if tokens:
-            values = np.concatenate([p[name].ravel() for name in SHAPES]).astype(np.float32)
-            columns = [np.arange(len(values), dtype=np.int32), values, np.full(len(values), tokens)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+            parts = spans(stream, STEP)
+            for i in random.permutation(len(parts))[: int(np.ceil(share * len(parts)))]:
+                learn(p, known, parts[i], rate)
+                inner = parts[i][MARGIN:-MARGIN]
+                met += np.bincount(inner[inner >= 0], minlength=len(met))
+        weights = {name: np.full(values.size, met.sum()) for name, values in p.items()}
+        turns = np.bincount(known.nodes, np.repeat(met, known.steps), len(p["turn"])).astype(np.int64)
+        weights["turn"] = np.repeat(turns, HIDDEN + 1)
+        values, tokens = (np.concatenate([x[name].ravel() for name in p]) for x in (p, weights))
+        places = np.flatnonzero(tokens)
+        columns = [places.astype(np.int32), values[places], tokens[places]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
 
     fitted = ids.mapInArrow(fit, "place int, value float, tokens long")
     mean = fitted.groupBy("place").agg((F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).cast("float").alias("value"))
-    found, at, made = mean.toPandas().sort_values("place")["value"].to_numpy(np.float32), 0, start()
-    for name, shape in SHAPES.items() if len(found) else ():
-        made[name] = found[at : at + int(np.prod(shape))].reshape(shape)
-        at += int(np.prod(shape))
-    return made
+    found, made = mean.toArrow(), start(shared.value)
+    values = np.concatenate([x.ravel() for x in made.values()])
+    values[found["place"].to_numpy()] = found["value"].to_numpy()
+    ends = np.cumsum([x.size for x in made.values()])
+    return {name: part.reshape(made[name].shape) for name, part in zip(made, np.split(values, ends[:-1]), strict=True)}
 
 
 def score_documents(docs: DataFrame, vocabulary: str, vocabulary_size: int = 50_257) -> DataFrame:
@@ -162,19 +255,13 @@ def score_documents(docs: DataFrame, vocabulary: str, vocabulary_size: int = 50_
     counts = np.zeros(vocabulary_size)
     for token, n in ids.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         counts[token] = n
-    known = Frequencies.of(counts)
-    model = ids.sparkSession.sparkContext.broadcast((train(ids, known), known))
+    context = ids.sparkSession.sparkContext
+    shared = context.broadcast(Choices.of(counts))
+    model = context.broadcast(train(ids, shared))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        p, known = model.value
         for names, sizes, stream in streams(batches):
-            places = np.flatnonzero(stream >= 0)
-            logs = np.empty(len(places))
-            for i in range(0, len(places), SLICE):
-                part = places[i : i + SLICE]
-                tokens = stream[part]
-                classes = forward(p, neighbours(stream, part))[2]
-                logs[i : i + SLICE] = classes[np.arange(len(part)), known.classes[tokens]] + known.shares[tokens]
+            logs = np.concatenate([forward(model.value, shared.value, part).logs for part in spans(stream, SLICE)])
             sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[np.concatenate([[0], np.cumsum(sizes)])])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int64()), pa.array(sizes), pa.array(sums)], names=["doc_id", "n_tokens", "log_likelihood"]

@@ -263,6 +263,23 @@ def test_language_model(spark, stored_documents, docs, empty):
     assert language_model.score_documents(empty, vocabulary()).count() == 0
 
 
+def test_language_model_predicts_within_a_class(monkeypatch):
+    """With one class for all ids, only the decisions within it can tell which id fits its neighbours."""
+    monkeypatch.setattr(language_model, "CLASSES", 1)
+    pick, gap = np.random.default_rng(1), np.full(2, -1)
+    pairs = lambda shift: np.concatenate([[100 + i, 200 + (i ^ shift)] for i in pick.permutation(16)])
+    stream = np.concatenate([gap, *(x for _ in range(3000) for x in (pairs(0), gap))])
+    known = language_model.Choices.of(np.bincount(stream[stream >= 0], minlength=300))
+    p = language_model.start(known)
+    score = lambda ids: language_model.forward(p, known, np.concatenate([gap, ids, gap])).logs.mean()
+    assert score(pairs(0)) == pytest.approx(-np.log(32), abs=0.01)
+    for part in language_model.spans(stream, language_model.STEP):
+        language_model.learn(p, known, part, 0.5)
+    assert score(pairs(0)) > score(pairs(1)) + 0.1
+    chances = [np.exp(language_model.forward(p, known, np.array([-1, -1, 100, i, 101, -1, -1])).logs[1]) for i in range(300)]
+    assert sum(chances) == pytest.approx(1, abs=1e-4)
+
+
 def test_decontamination(spark, docs, empty):
     item, short = words(50, 40), words(51, 9)
     changed = item.split()
