@@ -191,11 +191,11 @@ def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarra
         yield pack()
 
 
-def train(ids: DataFrame, shared: Broadcast[Choices], share: float = 0.15, rate: float = 0.5) -> dict[str, np.ndarray]:
-    """Train on all documents: each task learns from ``share`` of its runs of tokens, then parameters are averaged.
+def train(ids: DataFrame, shared: Broadcast[Choices], rate: float = 0.5) -> dict[str, np.ndarray]:
+    """Train on all documents: each task learns from every token it has, then parameters are averaged.
 
     Tasks start from the same parameters; the average weighs them by the tokens
-    they learnt from, and each decision by how often a task met it.  Spark adds
+    they hold, and each decision by how often a task met it.  Spark adds
     the parameters up, so the driver receives one network, whatever the number
     of tasks.
     """
@@ -206,10 +206,9 @@ def train(ids: DataFrame, shared: Broadcast[Choices], share: float = 0.15, rate:
         p, met = start(known), np.zeros(len(known.classes), np.int64)
         for _, _, stream in streams(batches):
             parts = spans(stream, STEP)
-            for i in random.permutation(len(parts))[: int(np.ceil(share * len(parts)))]:
+            for i in random.permutation(len(parts)):
                 learn(p, known, parts[i], rate)
-                inner = parts[i][MARGIN:-MARGIN]
-                met += np.bincount(inner[inner >= 0], minlength=len(met))
+            met += np.bincount(stream[stream >= 0], minlength=len(met))
         weights = {name: np.full(values.size, met.sum()) for name, values in p.items()}
         turns = np.bincount(known.nodes, np.repeat(met, known.steps), len(p["turn"])).astype(np.int64)
         weights["turn"] = np.repeat(turns, HIDDEN + 1)
