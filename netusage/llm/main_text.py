@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from netusage.llm.common import to_batches
 
-HIDDEN = "script style noscript template textarea select button svg iframe title object audio video canvas".split()
+HIDDEN = "script style noscript template textarea svg iframe title".split()
+CLOSED = {x: re.compile(rf"</{x}\s*>", re.IGNORECASE) for x in "select button object audio video canvas".split()}
+"""Elements whose content is hidden only up to a closing tag; without one, just the tag goes."""
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>|<({'|'.join(HIDDEN)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -107,13 +110,19 @@ def text_blocks(page: str) -> Iterator[tuple[int, str, int]]:
             held.append(text := html.unescape(text))
             linked += len(text.split()) if links else 0
 
-    for m in TAG.finditer(page):
+    never_closed = set()
+    while m := TAG.search(page, end):
         add(page[end : m.start()])
         end = m.end()
         closing, tag = m[2], (m[3] or "").lower()
+        if tag in CLOSED and not closing and tag not in never_closed:
+            if close := CLOSED[tag].search(page, end):
+                end = close.end()
+            else:
+                never_closed.add(tag)
         if tag == "a":
             links = not closing
-        if not tag or tag in INLINE:
+        if not tag or tag in INLINE or tag in CLOSED:
             continue
         if text := " ".join("".join(held).split()):
             yield part, text, linked

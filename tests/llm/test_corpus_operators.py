@@ -249,6 +249,15 @@ def test_quality_of_single_sentences(stored_documents):
     assert len(found) > 30 and np.mean(found) > 0.95
 
 
+@pytest.mark.parametrize("tag", ['<svg class="x" />', "<svg/>", "<button>", "<select>", "<object data='a'>", "<video>"])
+def test_main_text_goes_on_behind_an_element_without_end(tag):
+    before, after = words(80, 40), words(81, 40)
+    page = f"<body><article><p>{before}</p>{tag}<p>{after}</p></article></body>"
+    texts = lambda x: [text for _, text, _ in main_text.text_blocks(x)]
+    assert texts(page) == [before, after]
+    assert texts(page.replace(tag, "<svg><text>no</text></svg><button>no</button>")) == [before, after]
+
+
 def test_language_model(spark, stored_documents, docs, empty):
     documents, _ = stored_documents
     text = documents.where("lang = 'en' and n_chars > 3000").first().text.split(" ")
