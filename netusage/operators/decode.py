@@ -41,8 +41,8 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
 
 
-def decoded_fields(parsed: Column, text: Column) -> list[Column]:
-    """decodable, field_errors and the ten typed fields from a parsed payload column."""
+def is_decodable(parsed: Column, text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else."""
     p = parsed
     any_field = F.greatest(*[p[f].isNotNull() for f in EVENT_FIELDS])
     # The reader stops after the first object, so text after it is checked here
@@ -56,16 +56,20 @@ def decoded_fields(parsed: Column, text: Column) -> list[Column]:
     # the corrupt marker set; an object whose only fields were of the wrong type
     # looks the same, so only then is the text parsed again, as a map of any
     # values, to tell whether it is one JSON object.
-    decodable = (
+    return (
         F.when(p.isNull() | ~ends_with_object | ~one_object, F.lit(False))
         .when(p[CORRUPT_COLUMN].isNull(), F.lit(True))
         .when(any_field, F.lit(True))
         .otherwise(F.from_json(text, "map<string,string>", JSON_OPTIONS).isNotNull())
     )
-    field_errors = decodable & p[CORRUPT_COLUMN].isNotNull()
+
+
+def decoded_fields(parsed: Column, decodable: Column) -> list[Column]:
+    """decodable, field_errors and the ten typed fields from a parsed payload column."""
+    field_errors = decodable & parsed[CORRUPT_COLUMN].isNotNull()
     out = [decodable.alias("decodable"), field_errors.alias("field_errors")]
     for f in EVENT_FIELDS:
-        value = parse_iso_timestamp(p[f]) if f == "timestamp" else p[f]
+        value = parse_iso_timestamp(parsed[f]) if f == "timestamp" else parsed[f]
         out.append(F.when(decodable, value).alias(f))
     return out
 
@@ -76,17 +80,19 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     ``keep`` lists record columns to carry along (default: partition, offset).
     Decoding is row-local, so it runs in the scan's tasks without a shuffle.
 
-    Each record's JSON is parsed once.  The decoded columns are produced by a
-    generator over a one-element array: Catalyst would otherwise push a later
-    filter on them (such as :func:`usable_events`) below the projection and
-    parse the payload a second time inside the filter.
+    Each record's JSON is parsed once, and checked once in a step of its own,
+    because all columns depend on the check.  They are produced by a generator
+    over a one-element array: Catalyst would otherwise push a later filter on
+    them (such as :func:`usable_events`) below the projection and parse the
+    payload a second time inside the filter.
     """
     keep = ["partition", "offset"] if keep is None else keep
     parsed = messages.select(*keep, payload_text().alias("_text")).select(
         *keep, "_text", parse_payload(F.col("_text")).alias("_payload")
     )
-    fields = F.struct(*decoded_fields(F.col("_payload"), F.col("_text")))
-    return parsed.select(*keep, F.inline(F.array(fields)))
+    checked = parsed.select(*keep, "_payload", is_decodable(F.col("_payload"), F.col("_text")).alias("_decodable"))
+    fields = F.struct(*decoded_fields(F.col("_payload"), F.col("_decodable")))
+    return checked.select(*keep, F.inline(F.array(fields)))
 
 
 def usable_events(decoded: DataFrame) -> DataFrame:

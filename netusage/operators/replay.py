@@ -34,20 +34,25 @@ def _batch_of(arrival: str, trigger_seconds: int):
     return ((m - F.pmod(m, F.lit(size))) / F.lit(size)).cast("long")
 
 
+def batch_maxima(events: DataFrame, arrival: str = "arrival", trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> DataFrame:
+    """(batch, batch_max): the latest event time of every arrival batch holding usable events."""
+    return events.groupBy(_batch_of(arrival, trigger_seconds).alias("batch")).agg(F.max("timestamp").alias("batch_max"))
+
+
+def carried_maxima(maxima: DataFrame) -> DataFrame:
+    """The last batch and, as the one before it, all earlier ones together: all that later records need."""
+    last = maxima.agg(F.max("batch")).scalar()
+    batch = F.when(F.col("batch") < last, last - 1).otherwise(last)
+    return maxima.groupBy(batch.alias("batch")).agg(F.max("batch_max").alias("batch_max"))
+
+
 def batch_watermarks(
-    events: DataFrame,
-    arrival: str = "arrival",
-    trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
-    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    per_batch: DataFrame, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, delay_seconds: int = DEFAULT_DELAY_SECONDS
 ) -> DataFrame:
-    """(batch, watermark) for every arrival batch holding usable events.
+    """(batch, watermark) for every arrival batch of :func:`batch_maxima`.
 
-    ``events`` are decoded records with an event time (``timestamp``) and an
-    arrival time.  The first batch has no watermark (NULL): nothing is late yet.
+    The first batch has no watermark (NULL): nothing is late yet.
     """
-    per_batch = events.groupBy(_batch_of(arrival, trigger_seconds).alias("batch")).agg(
-        F.max("timestamp").alias("batch_max")
-    )
     batches_per_day = 86_400 // trigger_seconds
     per_batch = per_batch.withColumn("day", F.floor(F.col("batch") / F.lit(batches_per_day)))
     # Latest event time of the earlier batches of the same day ...
@@ -69,16 +74,21 @@ def classify_lateness(
     arrival: str = "arrival",
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Each usable record with its batch watermark and ``late`` flag.
 
     ``late`` is true when the record's minute window ends at or before the
-    watermark in force for its arrival batch.
+    watermark in force for its arrival batch.  ``earlier`` holds the maxima of
+    records that arrived before ``events`` (see :func:`carried_maxima`).
     """
     # One row per arrival batch, stored so that Spark knows its size and can
     # broadcast it; a burst batch is then not gathered into one task.
     path = run_folder(events.sparkSession, "batch-watermarks")
-    batch_watermarks(events, arrival, trigger_seconds, delay_seconds).write.parquet(path)
+    maxima = batch_maxima(events, arrival, trigger_seconds)
+    if earlier is not None:
+        maxima = maxima.unionByName(earlier).groupBy("batch").agg(F.max("batch_max").alias("batch_max"))
+    batch_watermarks(maxima, trigger_seconds, delay_seconds).write.parquet(path)
     marks = events.sparkSession.read.parquet(path)
     tagged = events.withColumn("batch", _batch_of(arrival, trigger_seconds)).join(marks, "batch")
     window_start = minute_start("timestamp")

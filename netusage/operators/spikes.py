@@ -2,8 +2,8 @@
 
 A minute is a spike when its event count is far above the recent normal for
 its (event_type, region): at least ``min_events`` events and more than
-``threshold`` standard deviations above the mean of the same group's counts
-over the preceding ``lookback`` (the minute itself excluded).
+``threshold`` sample standard deviations above the mean of the same group's
+counts over the preceding ``lookback`` (the minute itself excluded).
 
 The normal is judged by time.  A covered minute, one in which any group has a
 row, counts as zero for every group without a row there, so a burst after a
@@ -47,7 +47,7 @@ def spike_alerts(
 
     Output: the finding columns event_id (always NULL), event_type,
     anomaly_type ``traffic_spike`` and anomaly_description, then window_start,
-    region, event_count, baseline_mean, baseline_stddev and history_minutes.
+    region, event_count, baseline_mean, baseline_stddev and baseline_minutes.
     """
     lookback = lookback_minutes * 60
     # One count per (minute, type, region); several written versions of a
@@ -61,8 +61,8 @@ def spike_alerts(
     by_time = Window.partitionBy("_bucket").orderBy("_t").rangeBetween(-lookback, -1)
     history = (
         _placed(covered, lookback)
-        .select("window_start", "_shift", F.count(F.lit(1)).over(by_time).alias("history_minutes"))
-        .where((F.col("_shift") == 0) & (F.col("history_minutes") >= min_history))
+        .select("window_start", "_shift", F.count(F.lit(1)).over(by_time).alias("baseline_minutes"))
+        .where((F.col("_shift") == 0) & (F.col("baseline_minutes") >= min_history))
         .drop("_shift")
     )
     by_group = Window.partitionBy("event_type", "region", "_bucket").orderBy("_t").rangeBetween(-lookback, -1)
@@ -80,18 +80,20 @@ def spike_alerts(
         )
         .where((F.col("_shift") == 0) & (F.col("event_count") >= min_events))
     )
-    mean = F.col("_sum") / F.col("history_minutes")
-    variance = F.greatest(F.col("_squares") / F.col("history_minutes") - mean * mean, F.lit(0.0))
-    scored = seen.join(history, "window_start").select(
+    n, total, squares = (F.col(c).cast("double") for c in ("baseline_minutes", "_sum", "_squares"))
+    spread = n * squares - total * total
+    # Compared in whole numbers, so that exactly ``threshold`` deviations are no alert.
+    above = n * F.col("event_count") - total
+    jumps = (above > 0) & (above * above * (n - 1) > F.lit(float(threshold) ** 2) * n * spread)
+    alerts = seen.join(history, "window_start").where(jumps).select(
         "window_start",
         "event_type",
         "region",
         "event_count",
-        mean.alias("baseline_mean"),
-        F.sqrt(variance).alias("baseline_stddev"),
-        "history_minutes",
+        (total / n).alias("baseline_mean"),
+        F.sqrt(spread / (n * (n - 1))).alias("baseline_stddev"),
+        "baseline_minutes",
     )
-    alerts = scored.where(F.col("event_count") > F.col("baseline_mean") + F.lit(threshold) * F.col("baseline_stddev"))
     description = F.format_string(
         "%s UTC, region %s: %d events in the minute against a normal %.2f (sd %.2f) over %d earlier minutes",
         F.date_format(F.to_utc_timestamp("window_start", F.current_timezone()), "yyyy-MM-dd HH:mm"),
@@ -99,7 +101,7 @@ def spike_alerts(
         F.col("event_count"),
         F.col("baseline_mean"),
         F.col("baseline_stddev"),
-        F.col("history_minutes"),
+        F.col("baseline_minutes"),
     )
     return alerts.select(
         F.lit(None).cast("string").alias("event_id"),
@@ -111,5 +113,5 @@ def spike_alerts(
         "event_count",
         "baseline_mean",
         "baseline_stddev",
-        "history_minutes",
+        "baseline_minutes",
     )

@@ -9,10 +9,12 @@ from netusage.functions.json import event_json
 from netusage.operators import daily as daily_ops
 from netusage.operators.decode import DECODED_COLUMNS, decode_messages, usable_events
 from netusage.operators.metrics import window_metrics
+from netusage.operators.numbering import numbered
 from netusage.operators.quality import deduplicate_events, drop_metric_replays, quarantine
 from netusage.operators.reports import latest_day
+from netusage.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from netusage.session import run_folder
-from netusage.sources.sinks import publish_messages_to_folder, write_quarantine
+from netusage.sources.sinks import publish_messages_to_folder, publish_topic, write_quarantine
 from netusage.sources.tables import between_days, read_table
 
 
@@ -50,6 +52,31 @@ def encoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("event_id", F.col("value").cast("string").alias("value"))
 
 
+def archive_topic_replay(
+    spark: SparkSession, data_dir: str, topic: str = "network_usage_replay", partitions: int = 3
+) -> DataFrame:
+    """Publish the event archive as a topic of complete records, in load order; return the topic.
+
+    The records have the layout of the live topic, so every streaming job can be
+    run over them.  Each takes the time its event was loaded as its arrival.
+    """
+    order = [F.col(c).asc_nulls_last() for c in ("created_at", "event_id", "timestamp", *EVENT_FIELDS[1:9])]
+    placed = numbered(_events(spark, data_dir).select(*EVENT_FIELDS, "created_at"), order)
+    folder = f"{run_folder(spark, 'topic-replay')}/topic"
+    publish_topic(
+        placed.select(
+            F.lit(topic).alias("topic"),
+            (F.col("position") % partitions).cast("int").alias("partition"),
+            F.expr(f"position div {partitions}").alias("offset"),
+            F.col("created_at").alias("arrival"),
+            event_json().cast("binary").alias("value"),
+        ),
+        folder,
+    )
+    columns = ["topic", "partition", "offset", "timestamp", "timestampType", "key", "value"]
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(folder).select(*columns)
+
+
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the topic records that cannot feed the metrics to the quarantine table; return them."""
     folder = f"{run_folder(spark, 'quarantine')}/quarantine"

@@ -433,6 +433,15 @@ FROM ({_minute_totals('SELECT * FROM r WHERE NOT late')}) m, f
 WHERE window_end <= f.final_watermark
 """
 
+STREAM_LATE_CORRECTIONS_SQL = f"""
+{_STREAM_RECORDS}
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, event_type, region,
+       count(*) AS event_count, CAST(sum(duration_seconds) AS BIGINT) AS total_duration, sum(data_mb) AS total_data_mb,
+       sum(amount) AS total_amount, count(*) FILTER (late) AS late_count, CAST(NULL AS TIMESTAMPTZ) AS processed_at
+FROM r, f WHERE window_start + INTERVAL 1 MINUTE <= f.final_watermark
+GROUP BY window_start, event_type, region
+"""
+
 LATE_LOSS_BY_WINDOW_SQL = f"""
 {_STREAM_RECORDS},
 bm AS ({_minute_totals('SELECT * FROM d')}),
@@ -567,7 +576,58 @@ FROM ({_daily(_minute_totals(_usable(f"({_BOTH_DUMPS})")))})
 """
 
 # Statement per job name.
+# Every minute of at least 5 events against the group's traffic in the covered minutes of the hour before it.
+TRAFFIC_SPIKE_ALERTS_SQL = """
+    WITH once AS (SELECT DISTINCT * EXCLUDE (processed_at) FROM live_minute_metrics),
+    traffic AS (
+        SELECT window_start, event_type, region, CAST(sum(event_count) AS BIGINT) AS event_count FROM once GROUP BY ALL),
+    minutes AS (SELECT DISTINCT window_start AS minute FROM once),
+    baseline AS (
+        SELECT t.*, m.minute, coalesce(b.event_count, 0) AS earlier
+        FROM traffic t
+        JOIN minutes m ON m.minute >= t.window_start - INTERVAL 60 MINUTE AND m.minute < t.window_start
+        LEFT JOIN traffic b ON b.window_start = m.minute AND b.event_type IS NOT DISTINCT FROM t.event_type
+            AND b.region IS NOT DISTINCT FROM t.region
+        WHERE t.event_count >= 5)
+    SELECT window_start, event_type, region, event_count, count(*) AS baseline_minutes,
+        avg(earlier) AS baseline_mean, stddev_samp(earlier) AS baseline_stddev
+    FROM baseline GROUP BY window_start, event_type, region, event_count
+    HAVING count(*) >= 10 AND count(*) * event_count > sum(earlier)
+        AND (count(*) * event_count - sum(earlier)) ** 2 * (count(*) - 1)
+            > 9 * count(*) * (count(*) * sum(earlier * earlier) - sum(earlier) ** 2)
+"""
+
+# A session raises the number in progress at its start, or at midnight, and lowers it at its end.
+PEAK_SESSIONS_BY_REGION_DAY_SQL = f"""
+    WITH sessions AS (
+        SELECT event_type, region, {_utc('"timestamp"')} AS a, {_utc('"timestamp"')} + to_seconds(duration_seconds) AS b
+        FROM ({DEDUPLICATED_EVENTS_SQL})
+        WHERE "timestamp" IS NOT NULL AND (event_type = 'call' AND duration_seconds BETWEEN 10 AND 600
+            OR event_type = 'data_session' AND duration_seconds BETWEEN 60 AND 7200)),
+    parts AS (
+        SELECT CAST(d AS DATE) AS date, event_type, region, greatest(a, d) AS a, least(b, d + INTERVAL 1 DAY) AS b
+        FROM (SELECT *, unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d
+              FROM sessions)),
+    changes AS (
+        SELECT date, event_type, region, t, sum(c) AS c FROM (
+            SELECT date, event_type, region, a AS t, 1 AS c FROM parts
+            UNION ALL SELECT date, event_type, region, b, -1 FROM parts) GROUP BY ALL),
+    running AS (SELECT *, sum(c) OVER (PARTITION BY date, event_type, region ORDER BY t) AS n FROM changes),
+    peaks AS (
+        SELECT DISTINCT ON (date, event_type, region) date, event_type, region, n, t
+        FROM running ORDER BY date, event_type, region, n DESC, t),
+    totals AS (
+        SELECT date, event_type, region, count(*) AS sessions, sum(date_diff('microsecond', a, b)) / 3.6e9 AS hours
+        FROM parts GROUP BY ALL)
+    SELECT t.date, t.event_type, t.region, t.sessions, CAST(p.n AS BIGINT) AS peak_sessions,
+        timezone('UTC', p.t) AS peak_at, t.hours AS session_hours
+    FROM totals t JOIN peaks p ON t.date = p.date AND t.event_type = p.event_type AND t.region IS NOT DISTINCT FROM p.region
+"""
+
 EXPECTED_SQL = {
+    "stream_late_corrections": STREAM_LATE_CORRECTIONS_SQL,
+    "peak_sessions_by_region_day": PEAK_SESSIONS_BY_REGION_DAY_SQL,
+    "traffic_spike_alerts": TRAFFIC_SPIKE_ALERTS_SQL,
     "decode_event_messages": DECODED_MESSAGES_SQL,
     "message_quarantine": MESSAGE_QUARANTINE_SQL,
     "minute_metrics": MINUTE_METRICS_SQL,

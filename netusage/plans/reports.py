@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from netusage.operators import approx, checks, mix, quality
 from netusage.operators import reports as report_ops
+from netusage.operators.forecast import hourly_forecast
 from netusage.operators.offsets import lost_offsets
+from netusage.operators.sessions import peak_sessions
 from netusage.operators.spikes import spike_alerts
 from netusage.schema import ARCHIVE_COLUMNS
 from netusage.session import run_folder
@@ -149,7 +151,8 @@ def traffic_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = spike_alerts(read_table(spark, data_dir, "live_minute_metrics"))
     table = f"{run_folder(spark, 'spike-alerts')}/anomalies"
     append_anomalies(alerts, table)
-    return spark.read.parquet(table)
+    baseline = ["baseline_minutes", "baseline_mean", "baseline_stddev"]
+    return spark.read.parquet(table).select("window_start", "event_type", "region", "event_count", *baseline)
 
 
 def anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +182,17 @@ def data_per_user_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_ops.data_per_user_by_day(events)
 
 
+def peak_sessions_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per region and day, and the most in progress at one instant."""
+    return peak_sessions(quality.deduplicate_events(read_table(spark, data_dir, "usage_events")))
+
+
+def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per region and hour beside their forecast of the day before, up to tomorrow."""
+    events = quality.deduplicate_events(read_table(spark, data_dir, "usage_events"))
+    return hourly_forecast(events, _regions(spark, data_dir))
+
+
 def topic_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of topic offsets that were lost before either dump could read them."""
     return lost_offsets(

@@ -91,6 +91,24 @@ def publish_messages_to_folder(encoded: DataFrame, path: str, keep: list[str] |
     records.write.mode("append").parquet(path)
 
 
+def publish_topic(records: DataFrame, path: str) -> None:
+    """Write complete topic records (topic, partition, offset, arrival, value) to a folder.
+
+    The folder can be read as a stream of the topic.  Each topic partition is
+    replaced as a whole, so publishing again after a failure leaves no record twice.
+    """
+    complete = records.select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        "topic",
+        "partition",
+        "offset",
+        F.col("arrival").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    replace_partitions(complete, path, ["topic", "partition"])
+
+
 def _dated(events: DataFrame) -> DataFrame:
     from netusage.functions.time import utc_date
 

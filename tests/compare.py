@@ -15,6 +15,7 @@ TABLES = [
     "usage_messages_next",
     "usage_events",
     "real_time_metrics",
+    "live_minute_metrics",
     "stored_daily_stats",
     "traffic_weights",
     "events",

@@ -208,7 +208,7 @@ def test_anomalies_table_holds_the_findings_of_all_three_checks(spark, sf0001):
     found = reports.anomalies_table(spark, sf0001)
     alerts = reports.traffic_spike_alerts(spark, sf0001)
     parts = [reports.contract_violations(spark, sf0001), reports.message_contract_violations(spark, sf0001), alerts]
-    assert found.columns == ANOMALY_COLUMNS and alerts.columns[:5] == ANOMALY_COLUMNS
+    assert found.columns == ANOMALY_COLUMNS
     assert found.count() == sum(p.count() for p in parts)
     spikes = found.where("anomaly_type = 'traffic_spike'")
     assert spikes.count() == alerts.count() and spikes.where("event_id IS NOT NULL").count() == 0

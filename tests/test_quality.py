@@ -129,7 +129,7 @@ def _brute_force_spikes(minutes: pd.DataFrame, lookback=60, threshold=3.0, min_e
             hist = counts[(covered >= row.t - lookback * 60) & (covered < row.t)]
             if len(hist) < min_history or row.event_count < min_events:
                 continue
-            if row.event_count > hist.mean() + threshold * hist.std(ddof=0):
+            if row.event_count > hist.mean() + threshold * hist.std(ddof=1):
                 out.add((row.t, typ, region))
     return out
 
