@@ -21,15 +21,13 @@ def first_arrivals(decoded: DataFrame) -> DataFrame:
     return first.select(*EVENT_FIELDS)
 
 
-def unseen_events(source: DataFrame, archive: DataFrame) -> DataFrame:
+def unseen_events(source: DataFrame, archive: DataFrame, buckets: int) -> DataFrame:
     """Source events whose event_id is not in the archive, stamped with the merge time.
 
-    The archive is only read for its key column and never changed, so running
-    the merge again inserts nothing.  Only archive keys
-    that the source holds travel on to the second join; Spark broadcasts the
-    source's keys when their size allows.
+    ``archive`` is bucketed by event_id into ``buckets``.  Spark deals a stored
+    ``source`` in the same way, so each bucket of the archive is compared where
+    it is read: the archive is never shuffled.  It is only read for its key
+    column and never changed, so running the merge again inserts nothing.
     """
-    keys = source.select("event_id").distinct()
-    seen = archive.select("event_id").join(keys, "event_id", "left_semi")
-    new = source.join(seen, "event_id", "left_anti")
-    return new.withColumn("created_at", F.current_timestamp()).select(*ARCHIVE_COLUMNS)
+    new = source.join(archive.select("event_id").hint("merge"), "event_id", "left_anti")
+    return new.repartition(buckets, "event_id").withColumn("created_at", F.current_timestamp()).select(*ARCHIVE_COLUMNS)

@@ -63,6 +63,32 @@ def lost_offsets(messages: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def _stretch(offset: str = "offset"):
+    return F.floor(F.col(offset) / F.lit(STRETCH))
+
+
+def held_ranges(records: DataFrame) -> DataFrame:
+    """The offsets that ``records`` hold, as unbroken ranges that end with each stretch at the latest."""
+    places = records.select(*RECORD_PLACE, _stretch().alias("stretch"))
+    nth = F.dense_rank().over(Window.partitionBy("topic", "partition", "stretch").orderBy("offset"))
+    runs = places.withColumn("run", F.col("offset") - nth).groupBy("topic", "partition", "stretch", "run")
+    return runs.agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")).drop("run")
+
+
+def unseen_records(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records of a dump whose offset lies in none of ``ranges`` (see :func:`held_ranges`)."""
+    held = ranges.select(
+        F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "stretch", "first_offset", "last_offset"
+    )
+    inside = (
+        (F.col("topic") == F.col("_topic"))
+        & (F.col("partition") == F.col("_partition"))
+        & (_stretch() == F.col("stretch"))
+        & F.col("offset").between(F.col("first_offset"), F.col("last_offset"))
+    )
+    return messages.join(held, inside, "left_anti")
+
+
 def placed_records(messages: DataFrame) -> DataFrame:
     """Each record of a dump once: its place, the fields of :data:`RECORD_FIELDS` and ``event_date``.
 

@@ -22,14 +22,8 @@ from netusage.plans.daily_jobs import backfill_days, read_daily_table, run_daily
 from netusage.plans.reports import GATE_RANGE
 from netusage.schema import ARCHIVE_COLUMNS, DAILY_SCHEMA, METRIC_COLUMNS
 from netusage.session import run_folder
-from netusage.sources.sinks import (
-    COMPACTED_BATCH,
-    append_to_archive,
-    clustered,
-    rewrite_partitions,
-    write_archive,
-    write_table,
-)
+from netusage.sources.sinks import archive_buckets, clustered, create_keyed_archive, rewrite_partitions, write_table
+from netusage.sources.stream_tables import read_stream_table
 from netusage.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -91,7 +85,7 @@ def compact_metric_replays(spark: SparkSession, table_path: str, days: list[dt.d
     for how the days are swapped in.  Returns the days rewritten; a clean
     table is left alone.
     """
-    table = spark.read.parquet(table_path)
+    table = read_stream_table(spark, table_path)
     if days is None:
         content = [c for c in METRIC_COLUMNS if c != "processed_at"]
         repeated = table.groupBy("date", *content).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -99,7 +93,7 @@ def compact_metric_replays(spark: SparkSession, table_path: str, days: list[dt.d
     if not days:
         return []
     cleaned = drop_metric_replays(table.where(F.col("date").isin(days))).withColumn("date", utc_date("window_start"))
-    rewrite_partitions(spark, table_path, "date", days, cleaned, run_folder(spark, "metrics-compaction"))
+    rewrite_partitions(table, table_path, "date", cleaned, run_folder(spark, "metrics-compaction"))
     log.info("compacted %d days of minute metrics", len(days))
     return days
 
@@ -113,11 +107,9 @@ def compact_archive_days(spark: SparkSession, archive_path: str, days: list[dt.d
     """
     if not days:
         return
-    archive = spark.read.parquet(archive_path)
+    archive = read_stream_table(spark, archive_path, "event_date")
     rows = archive.where(F.col("event_date").isin(days))
-    rewrite_partitions(
-        spark, archive_path, "event_date", days, rows, run_folder(spark, "archive-compaction"), files_per_day
-    )
+    rewrite_partitions(archive, archive_path, "event_date", rows, run_folder(spark, "archive-compaction"), files_per_day)
 
 
 def metrics_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,25 +120,23 @@ def metrics_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*METRIC_COLUMNS)
 
 
-def merge_into_archive(spark: SparkSession, decoded: DataFrame, archive_path: str) -> None:
+def merge_into_archive(spark: SparkSession, decoded: DataFrame, table: str) -> None:
     """Insert decoded events whose event_id the archive lacks; existing rows are never touched.
 
-    The source (first arrival per event_id) is staged once in the shared
-    folder, so the merge's size check and join read it instead of decoding
-    the records again.
+    ``table`` was made by :func:`netusage.sources.sinks.create_keyed_archive`.
+    The new events are stored first, so that the join's plan starts from a table
+    and takes over the archive's buckets.
     """
-    staged = f"{run_folder(spark, 'archive-merge-source')}/source"
+    staged, archive = f"{run_folder(spark, 'archive-merge-source')}/source", spark.table(table)
     first_arrivals(decoded).write.parquet(staged)
-    new = unseen_events(spark.read.parquet(staged), spark.read.parquet(archive_path))
-    append_to_archive(new, archive_path)
+    unseen_events(spark.read.parquet(staged), archive, archive_buckets(archive, table)).write.insertInto(table)
 
 
 def archive_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed event archive after merging the decoded topic into it."""
     folder = run_folder(spark, "archive-merge")
-    archive = f"{folder}/events"
-    write_archive(deduplicate_events(read_table(spark, data_dir, "usage_events")), archive)
+    table = "events_" + folder.rpartition("-")[2]
+    create_keyed_archive(deduplicate_events(read_table(spark, data_dir, "usage_events")), table, f"{folder}/events", buckets=16)
     messages = read_table(spark, data_dir, "usage_messages").withColumnRenamed("timestamp", "arrival")
-    decoded = decode_messages(messages, keep=["partition", "offset", "arrival"])
-    merge_into_archive(spark, decoded, archive)
-    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
+    merge_into_archive(spark, decode_messages(messages, keep=["partition", "offset", "arrival"]), table)
+    return spark.table(table).select(*ARCHIVE_COLUMNS)

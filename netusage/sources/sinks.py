@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netusage.schema import ANOMALY_COLUMNS
+from netusage.sources.stream_tables import rewrite_days
 
 log = logging.getLogger(__name__)
 
@@ -126,10 +127,21 @@ def write_archive(events: DataFrame, path: str) -> None:
     dated.write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
-def append_to_archive(events: DataFrame, path: str) -> None:
-    """Append events to the keyed event archive, in its event-date layout."""
-    dated = _dated(events).hint("rebalance", "event_date")
-    dated.write.mode("append").partitionBy("event_date").parquet(path)
+def create_keyed_archive(events: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Write the event archive as a catalog table bucketed by event_id.
+
+    Merges then find known ids bucket by bucket, without a shuffle of the
+    archive.  Choose ``buckets`` so that the ids of one fit a task's memory; the
+    number can't be changed later.
+    """
+    dealt = events.repartition(buckets, "event_id").write.bucketBy(buckets, "event_id").sortBy("event_id")
+    dealt.option("path", path).format("parquet").saveAsTable(table)
+
+
+def archive_buckets(archive: DataFrame, table: str) -> int:
+    """The number of buckets of a keyed archive."""
+    described = archive.sparkSession.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return int(described.where("col_name = 'Num Buckets'").first()["data_type"])
 
 
 def publish_messages_to_kafka(encoded: DataFrame, servers: str, topic: str) -> None:
@@ -154,40 +166,20 @@ def write_batch_idempotently(
     replace_partitions(out, path, list(partition_by or []) + ["batch_id"], files_per_partition=1 if gathered else None)
 
 
-# Batch id given to rows rewritten by a compaction.
-COMPACTED_BATCH = -1
-
-
 def rewrite_partitions(
-    spark,
-    table_path: str,
-    partition_col: str,
-    values: list,
-    rows: DataFrame,
-    staging_path: str,
-    files_per_value: int = 1,
+    table: DataFrame, table_path: str, partition_col: str, rows: DataFrame, staging_path: str, files_per_value: int = 1
 ) -> None:
-    """Replace whole partitions ``partition_col`` = each of ``values`` of a table with ``rows``.
-
-    ``rows`` (without the partition column's folders yet) are first written to
-    ``staging_path``, since a table cannot be overwritten while it is read.  A
-    plain ``col=`` table gets the partitions swapped with dynamic overwrite.
-    A table written by a stream (``col=/batch_id=``) keeps that layout: each
-    rewritten partition becomes its single ``batch_id=-1`` sub-partition.  That
-    swap overwrites the partition's folder and is not atomic; should the job
-    die during it, the partition's rows are in the staging table, whose
-    location is logged first.
+    """Replace the days (``partition_col``) in ``rows``, which were computed from ``table``, the table at ``table_path``.
+
+    A table written by a stream (``col=/batch_id=``) keeps the stream's folders;
+    see :mod:`netusage.sources.stream_tables`.  For a plain ``col=`` table the rows
+    are first written to ``staging_path``, since a table can't be overwritten
+    while it is read, and then swapped in with dynamic overwrite.
     """
-    rows = clustered(rows.drop("batch_id"), [partition_col], files_per_value)
-    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    batched = "batch_id" in spark.read.parquet(table_path).columns
-    if not batched:
-        replace_partitions(staged, table_path, [partition_col], files_per_partition=files_per_value)
+    rows = clustered(rows, [partition_col], files_per_value)
+    if "batch_id" in table.columns:
+        rewrite_days(table, table_path, partition_col, rows)
         return
-    log.info("rewriting %d partitions of %s from staging table %s", len(values), table_path, staging_path)
-    for value in values:
-        part = staged.where(F.col(partition_col) == F.lit(value)).drop(partition_col)
-        part = part.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("long")).coalesce(files_per_value)
-        folder = f"{table_path.rstrip('/')}/{partition_col}={value.isoformat() if hasattr(value, 'isoformat') else value}"
-        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(folder)
+    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
+    staged = table.sparkSession.read.parquet(staging_path)
+    replace_partitions(staged, table_path, [partition_col], files_per_partition=files_per_value)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netusage.functions.time import utc_day_start
+from netusage.sources.stream_tables import read_stream_table
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,7 +44,7 @@ def read_metrics(spark: SparkSession, path: str, first: dt.date | None = None, l
     ``window_start``); the partition filter is then added so that only the
     wanted folders are listed.
     """
-    df = spark.read.parquet(path)
+    df = read_stream_table(spark, path)
     if first is None:
         return df
     last = last or first

@@ -15,6 +15,7 @@ from netusage.plans.daily_jobs import parse_run_date, read_daily_table, run_dail
 from netusage.schema import METRIC_COLUMNS
 from netusage.functions.time import utc_date
 from netusage.operators.reports import latest_day
+from netusage.sources.stream_tables import COMPACTED_BATCH, read_stream_table
 
 
 def _folder() -> str:
@@ -97,19 +98,30 @@ def test_metrics_compaction_is_idempotent(spark, sf001):
     assert isinstance(days, list)
 
 
-def test_archive_merge_inserts_only_unseen_ids_and_reruns_to_nothing(spark, sf001):
-    merged = writes.archive_merge_messages(spark, sf001)
-    assert merged.groupBy("event_id").count().where("count > 1").count() == 0
-    # Running the merge again on the merged archive inserts nothing.
+def test_archive_merge_inserts_only_unseen_ids_and_never_shuffles_the_archive(spark, sf0001):
+    from netusage.operators.archive import first_arrivals, unseen_events
     from netusage.operators.decode import decode_messages
-    from netusage.sources.sinks import write_archive
-
-    folder = _folder()
-    write_archive(merged, f"{folder}/events")
+    from netusage.sources.sinks import archive_buckets, create_keyed_archive
 
-    messages = spark.read.parquet(f"{sf001}/usage_messages.parquet").withColumnRenamed("timestamp", "arrival")
-    writes.merge_into_archive(spark, decode_messages(messages, keep=["partition", "offset", "arrival"]), f"{folder}/events")
-    assert spark.read.parquet(f"{folder}/events").count() == merged.count()
+    merged = writes.archive_merge_messages(spark, sf0001)
+    assert merged.groupBy("event_id").count().where("count > 1").count() == 0
+    create_keyed_archive(merged, "merged_events", _folder() + "/events", buckets=5)
+    archive = spark.table("merged_events")
+    assert archive_buckets(archive, "merged_events") == 5
+    messages = spark.read.parquet(f"{sf0001}/usage_messages.parquet").withColumnRenamed("timestamp", "arrival")
+    decoded = decode_messages(messages, keep=["partition", "offset", "arrival"])
+    # Merging the same records again inserts nothing.
+    writes.merge_into_archive(spark, decoded, "merged_events")
+    assert spark.table("merged_events").count() == merged.count()
+    staged = _folder() + "/source"
+    first_arrivals(decoded).write.parquet(staged)
+    new = unseen_events(spark.read.parquet(staged), archive, 5)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    join = plan[plan.index("SortMergeJoin") :].splitlines()
+    # The archive is the join's last input: no exchange stands between its scan and the join.
+    scan = max(i for i, line in enumerate(join) if "FileScan" in line)
+    side = next(i for i in range(scan, 0, -1) if "+- Sort" in join[i])
+    assert "Bucketed: true" in join[scan] and not any("Exchange" in line for line in join[side:])
 
 
 def test_compaction_keeps_the_stream_table_layout(spark):
@@ -125,10 +137,10 @@ def test_compaction_keeps_the_stream_table_layout(spark):
     for batch_id, df in ((1, first), (2, replay)):
         write_batch_idempotently(df.withColumn("date", utc_date("window_start")), batch_id, path, ["date"])
     assert writes.compact_metric_replays(spark, path) == [dt.date(2025, 11, 9)]
-    table = spark.read.parquet(path)
+    table = read_stream_table(spark, path)
     assert table.count() == 2
     kept = table.where(F.col("date") == F.lit(dt.date(2025, 11, 9))).first()
-    assert kept.processed_at == dt.datetime(2025, 11, 9, 10, 3) and kept.batch_id == writes.COMPACTED_BATCH
+    assert kept.processed_at == dt.datetime(2025, 11, 9, 10, 3) and kept.batch_id == COMPACTED_BATCH
     assert table.where(F.col("date") == F.lit(dt.date(2025, 11, 10))).first().batch_id == 1
     assert writes.compact_metric_replays(spark, path) == []
 
@@ -182,8 +194,8 @@ def test_compaction_of_chosen_days_merges_stream_batches(spark):
         df = spark.createDataFrame([(t, t, "call", 1, None, None, None, "Zhelken", t)], schema)
         write_batch_idempotently(df.withColumn("date", utc_date("window_start")), i, path, ["date"])
     assert writes.compact_metric_replays(spark, path, [dt.date(2025, 11, 9)]) == [dt.date(2025, 11, 9)]
-    table = spark.read.parquet(path)
-    assert table.count() == 4 and {r.batch_id for r in table.select("batch_id").collect()} == {writes.COMPACTED_BATCH}
+    table = read_stream_table(spark, path)
+    assert table.count() == 4 and {r.batch_id for r in table.select("batch_id").collect()} == {COMPACTED_BATCH}
 
 
 def test_job_command_line_writes_a_result(spark, sf001, capsys):
@@ -214,18 +226,103 @@ def test_anomalies_table_holds_the_findings_of_all_three_checks(spark, sf0001):
     assert spikes.count() == alerts.count() and spikes.where("event_id IS NOT NULL").count() == 0
 
 
-def test_loading_a_topic_dump_again_changes_nothing(spark, sf0001, tmp_path):
-    from netusage.plans.daily_jobs import read_daily_table
-    from netusage.plans.topic_refresh import load_first_dump, load_later_dump
-
-    records, table = f"{tmp_path}/records", f"{tmp_path}/daily"
-    first, later = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("usage_messages", "usage_messages_next"))
-    load_first_dump(spark, first.limit(0), records, table)
+def test_topic_dumps_with_gaps_and_overlaps(spark, sf0001, tmp_path, monkeypatch):
+    from netusage.operators import offsets
+    from netusage.operators.decode import decode_messages, usable_events
+    from netusage.operators.metrics import window_metrics
+    from netusage.plans import topic_refresh
+
+    monkeypatch.setattr(offsets, "STRETCH", 50)
+    folder, table = f"{tmp_path}/loads", f"{tmp_path}/daily"
+    topic = spark.read.parquet(f"{sf0001}/usage_messages.parquet")
+    assert topic_refresh.load_dump(spark, topic.limit(0), folder, table) == []
     assert read_daily_table(spark, table).count() == 0
-    assert load_later_dump(spark, later, records, table)
-    before = read_daily_table(spark, table).collect()
-    assert load_later_dump(spark, later, records, table) == []
-    assert sorted(map(str, read_daily_table(spark, table).collect())) == sorted(map(str, before))
+    dumps = ["offset < 90 AND offset % 7 <> 0", "offset BETWEEN 40 AND 200", "offset < 90 OR offset > 120"]
+    for where in dumps:
+        assert topic_refresh.load_dump(spark, topic.where(where), folder, table)
+        assert topic_refresh.load_dump(spark, topic.where(where), folder, table) == []
+
+    # A load that fails before its last step doesn't count, and can be repeated.
+    later = spark.read.parquet(f"{sf0001}/usage_messages_next.parquet")
+    with monkeypatch.context() as broken:
+        broken.setattr(topic_refresh, "held_ranges", lambda rows: (_ for _ in ()).throw(OSError("made up")))
+        with pytest.raises(OSError):
+            topic_refresh.load_dump(spark, later, folder, table)
+    assert topic_refresh.load_dump(spark, later, folder, table)
+    both = topic.unionByName(later.join(topic, ["topic", "partition", "offset"], "left_anti").select(topic.columns))
+    want = daily_stats(window_metrics(usable_events(decode_messages(both, keep=[]))))
+    exact = ["date", "event_type", "region", "total_events"]
+    assert _snapshot(read_daily_table(spark, table).select(*exact)) == _snapshot(want.select(*exact))
+
+
+def test_a_rewrite_takes_effect_at_once_or_not_at_all(spark, monkeypatch):
+    from netusage.sources import stream_tables
+    from netusage.sources.sinks import write_batch_idempotently
+
+    path, days = _folder() + "/table", [dt.date(2025, 11, 9), dt.date(2025, 11, 10)]
+    batch = lambda n: write_batch_idempotently(spark.createDataFrame([(d, n) for d in days], "date date, n long"), n, path, ["date"])
+    rows = lambda: sorted((r.date.day, r.n) for r in read_stream_table(spark, path).collect())
+    batch(1)
+    batch(2)
+    table = read_stream_table(spark, path)
+    first = table.where(F.col("date") == F.lit(days[0])).withColumn("n", F.col("n") * 10)
+    with monkeypatch.context() as broken:
+        # The made-up failure comes after the new rows are written, when their version would be stored.
+        broken.setattr(type(table), "coalesce", lambda *_: (_ for _ in ()).throw(OSError("made up")))
+        with pytest.raises(OSError):
+            stream_tables.rewrite_days(table, path, "date", first)
+    assert rows() == [(9, 1), (9, 2), (10, 1), (10, 2)]
+    batch(3)  # written by the stream while the day is being rewritten
+    stream_tables.rewrite_days(table, path, "date", first)
+    assert rows() == [(9, 3), (9, 10), (9, 20), (10, 1), (10, 2), (10, 3)]
+    again = read_stream_table(spark, path)
+    stream_tables.rewrite_days(again, path, "date", again.where("day(date) = 9 AND n > 3"))
+    assert rows() == [(9, 10), (9, 20), (10, 1), (10, 2), (10, 3)]
+
+
+def test_archive_published_as_a_topic(spark, sf0001, tmp_path):
+    from netusage.operators.decode import decode_messages
+    from netusage.operators.offsets import lost_offsets
+    from netusage.plans.batch import archive_topic_replay
+    from netusage.schema import EVENT_FIELDS
+
+    topic = archive_topic_replay(spark, sf0001).cache()
+    events = spark.read.parquet(f"{sf0001}/usage_events.parquet")
+    assert lost_offsets(topic, topic.limit(0)).count() == 0 and topic.agg(F.min("offset")).first()[0] == 0
+    decoded = decode_messages(topic.withColumnRenamed("timestamp", "arrival"), keep=["partition", "offset", "arrival"])
+    back = decoded.select(*EVENT_FIELDS, F.col("arrival").alias("created_at"))
+    assert back.exceptAll(events.select(back.columns)).count() == 0 and back.count() == events.count()
+    ordered = [(r.arrival, r.event_id) for r in decoded.orderBy("offset", "partition").collect()]
+    assert ordered == sorted(ordered)
+
+
+def test_numbering_of_equal_rows(spark):
+    from netusage.operators.numbering import numbered
+
+    rows = spark.range(0, 5000, numPartitions=7).select((F.col("id") % 3).alias("k"), F.lit("same").alias("t"))
+    got = numbered(rows, [F.col("k")]).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(5000)) and [r.k for r in got] == sorted(r.k for r in got)
+    assert numbered(rows.limit(0), [F.col("k")]).count() == 0
+
+
+def test_forecasts_use_only_what_was_loaded_before(spark, sf001):
+    from netusage.operators.forecast import hourly_forecast
+    from netusage.operators.quality import deduplicate_events
+
+    weights = spark.read.parquet(f"{sf001}/traffic_weights.parquet").where("dimension = 'region'").select("value")
+    events = deduplicate_events(spark.read.parquet(f"{sf001}/usage_events.parquet")).cache()
+    found = hourly_forecast(events, weights).toPandas()
+    assert len(found) == 24 * 24 * 10 and found.forecast.min() >= 0
+    past = found[found.events.notna()]
+    before = past.set_index(["date", "hour", "region"]).events
+    keys = [(d - dt.timedelta(days=1), h, r) for d, h, r in zip(past.date, past.hour, past.region)]
+    repeat = before.reindex(keys).to_numpy()
+    known = repeat == repeat  # the first date has no day before it here
+    assert ((past.forecast - past.events)[known] ** 2).sum() < 0.7 * ((repeat - past.events.to_numpy())[known] ** 2).sum()
+    day = dt.date(2025, 11, 20)
+    earlier = hourly_forecast(events.where(F.col("created_at") < F.lit(day).cast("timestamp")), weights).toPandas()
+    same = lambda df: df[df.date == day].sort_values(["hour", "region"]).forecast.round(9).tolist()
+    assert same(earlier) == same(found) and len(same(found)) == 240
 
 
 def test_lost_offsets_are_found_across_stretches(spark, monkeypatch):

@@ -56,6 +56,13 @@ def test_payload_parsed_once(spark, sf001):
     assert plan.count("from_json(") == 1 or plan.count("from_json(StructField(event_id") == 1
 
 
+def test_payload_checked_once(spark, sf001):
+    # The check for a second value in the text occurs once, not in every decoded column.
+    for job in (batch.decoded_messages, batch.minute_metrics_from_messages):
+        optimized = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("[^}]*") == 1
+
+
 def test_replayed_batch_replaces_its_own_rows(spark):
     path = tempfile.mkdtemp(prefix="netusage-replay-") + "/metrics"
     batch_rows = spark.range(3).select(F.col("id").alias("n"), F.lit("2025-11-09").cast("date").alias("date"))

@@ -232,6 +232,7 @@ def test_sink_write_error_fails_the_query(spark, folders):
 
 def test_archive_compaction_keeps_every_record(spark, folders):
     from netusage.plans.writes import compact_archive_days
+    from netusage.sources.stream_tables import read_stream_table
 
     msgs = messages_df(spark, [_payload(i, "10:00:05") for i in range(3)], ["2025-11-09 10:01:00"] * 3)
     settings = StreamSettings(checkpoint=folders["checkpoint"], available_now=True)
@@ -244,7 +245,7 @@ def test_archive_compaction_keeps_every_record(spark, folders):
     import datetime as dt
 
     compact_archive_days(spark, folders["out"], [dt.date(2025, 11, 9)])
-    after = spark.read.parquet(folders["out"])
+    after = read_stream_table(spark, folders["out"], "event_date")
     assert after.count() == 6 and [r.batch_id for r in after.select("batch_id").distinct().collect()] == [-1]
 
 
