@@ -57,6 +57,7 @@ def pack(docs: DataFrame, vocabulary: str, longest: int = 1024, end_id: int = 0)
                         start += length
 
         yield from to_batches(pieces(), PIECES)
+        encode.forget()
 
     bucket = F.log2("length").cast("long")
     return documents(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary").select(

@@ -74,12 +74,13 @@ class TextEncoder:
     The vocabulary's split pattern starts a new token at every single space or
     line end between two words, whatever stands around it.  So each word is
     encoded once with the space before it, and a text is the sequence of its
-    words' ids.  Strings of special tokens count as ordinary text.
+    words' ids.  A text with the string of a special token is encoded as a whole,
+    and the string becomes that token.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.words = _Words(self._encode, self._encode_letters)
 
@@ -96,6 +97,8 @@ class TextEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(name in text for name in self.special):
+            return self._encode(text)
         first, *rest = text.split(" ")
         if not first[-1:].isspace():
             try:
@@ -105,6 +108,10 @@ class TextEncoder:
         first, *rest = BETWEEN_WORDS.split(text)
         return self._encode(first) + b"".join(self.words.get(x) or self._encode(" " + x) for x in rest)
 
+    def forget(self) -> None:
+        """Free the remembered words: an idle worker would keep them for as long as it lives."""
+        self.words.clear()
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
