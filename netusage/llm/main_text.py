@@ -32,30 +32,39 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE = frozenset("nav footer aside form dialog menu head".split())
 TEXT = frozenset(("article", "main"))
+PAGE = frozenset(("html", "body"))
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer gdpr menu nav navbar navigation newsletter notice popup promo promotion related replies"
     " share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-"""Words in class, id and role attributes that name page furniture."""
+"""Words that name page furniture in class, id and role attributes."""
+PLAIN_NAMES = frozenset(
+    "area article bar block bottom box container content entry footer global header inner item left links list main"
+    " outer page post posts primary right secondary section site top wrap wrapper".split()
+)
+"""Words that may stand beside these in one name, as in "site-footer"; "has-sidebar" names no sidebar."""
 
 LABELLED = (
     # One page a line; a block is its part of the page, words, linked words and whether it is text.
     "furniture 1 1 0, furniture 2 2 0, furniture 1 1 0, article 9 0 1, article 64 2 1, article 1 0 1, article 38 0 1, furniture 14 0 0",
     "furniture 12 0 0, article 6 0 1, article 17 0 1, article 2 0 1, article 3 3 1, furniture 9 1 0, article 51 4 1, furniture 30 2 0",
     "furniture 40 0 0, article 5 0 1, furniture 60 0 0, furniture 25 0 0, article 1 0 1, furniture 3 0 0",
+    "article 44 0 1", "article 3 0 1", "article 8 0 1, article 90 3 1, article 2 0 1", "article 1 1 1, article 30 0 1",
     "other 1 1 0, other 2 2 0, other 1 1 0, other 7 0 1, other 55 1 1, other 80 3 1, other 24 0 1, other 3 3 0, other 4 4 0",
-    "other 3 3 0, other 4 2 0, other 33 0 1, other 12 0 1, other 47 5 1, other 9 8 0, other 6 6 0, other 5 0 0",
-    "other 2 0 0, other 2 2 0, other 90 2 1, other 6 0 1, other 70 0 1, other 16 14 0, other 3 0 0",
+    "other 3 3 0, other 4 2 0, other 33 0 1, other 12 0 1, other 47 5 1, other 9 8 0, other 6 6 0, other 5 0 1",
+    "other 2 2 0, other 2 2 0, other 90 2 1, other 6 0 1, other 70 0 1, other 16 14 0, other 3 3 0",
+    "other 60 0 1", "other 12 0 1", "other 5 0 1, other 40 1 1, other 2 0 1, other 75 0 1", "other 2 0 1, other 90 0 1, other 6 5 0",
+    "other 1 1 0, other 1 1 0, other 4 0 1, other 66 2 1", "other 1 0 0, other 2 2 0, other 1 0 0, other 3 3 0, other 58 0 1, other 2 0 0, other 1 1 0",
 )
 PARTS = ("other", "article", "furniture")
 
 
 def features(blocks: list[tuple[int, int, int]]) -> np.ndarray:
-    """Part of the page, words and link density of each block, then those of the one before and after."""
+    """Part of the page, words and link density of each block, then the words and density of its neighbours; -1 for none."""
     table = np.array([(part, words, linked / max(words, 1)) for part, words, linked in blocks], float).reshape(-1, 3)
-    around = np.concatenate([np.zeros((1, 3)), table, np.zeros((1, 3))])[:, 1:]
+    around = np.pad(table, ((1, 1), (0, 0)), constant_values=-1)[:, 1:]
     return np.concatenate([table, around[:-2], around[2:]], axis=1)
 
 
@@ -91,10 +100,23 @@ def is_text(tree: tuple | int, row: np.ndarray) -> bool:
     return bool(tree)
 
 
+def is_furniture(name: str) -> bool:
+    """Whether a class, id or role names page furniture as a whole, not just in one of its words."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & FURNITURE_NAMES) and words <= FURNITURE_NAMES | PLAIN_NAMES
+
+
 def part_of(tag: str, attributes: str, outer: int) -> int:
-    """The part of the page (index in ``PARTS``) that an element opens inside ``outer``."""
-    names = {word for m in NAMES.finditer(attributes) for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if outer == 2 or tag in FURNITURE or names & FURNITURE_NAMES or (tag == "header" and outer != 1):
+    """The part of the page (index in ``PARTS``) that an element opens inside ``outer``.
+
+    The page itself and its outermost article are never furniture, whatever their names.
+    """
+    if outer == 2 or tag in FURNITURE:
+        return 2
+    if tag in PAGE or (tag in TEXT and outer == 0):
+        return 1 if tag in TEXT else outer
+    names = {name for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()}
+    if any(map(is_furniture, names)) or (tag == "header" and outer != 1):
         return 2
     return 1 if tag in TEXT or "main" in names else outer
 
