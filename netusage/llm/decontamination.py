@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from netusage.llm.common import constants, documents, mix, stored, to_batches, word_hashes
 
-SEEDS = tuple(tuple(i for i, x in enumerate(mask) if x == "1") for mask in ("1111011", "110010100111", "11101000101001"))
+SEEDS = tuple(tuple(i for i, x in enumerate(mask) if x == "1") for mask in ("1111011", "110010100111", "11101000101001", "110100111"))
 """Places of a run of words that a hash takes in."""
 
 PASSAGE = 15

@@ -55,24 +55,22 @@ def runs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, firsts, np.diff(firsts, append=len(pairs))
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (pairs of symbols), ids behind each rule's symbol, and the shortened sequence.
 
     Each round counts all neighbouring pairs and replaces the most frequent
-    ones that occur at least ``least`` times.  ``first_rule`` is the first
-    symbol that is no id.
+    ones, up to half of the symbols left, until none occurs ``least`` times or
+    no symbol is left.  ``first_rule`` is the first symbol that is no id.
     """
     # Pairs of 16-bit symbols fit 32 bits, which sort and search twice as fast.
     kind, width = (np.uint32, 16) if first_rule < SYMBOLS else (np.uint64, 32)
     symbols, rules, lengths = ids.astype(kind), np.empty((0, 2), kind), np.empty(0, np.uint64)
     room = max(SYMBOLS - first_rule, 0) or SYMBOLS
-    for done in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1 and len(rules) < room:
         pairs = (symbols[:-1] << kind(width)) | symbols[1:]
         places, firsts, counts = runs(pairs)
         frequent = np.flatnonzero(counts >= least)
-        share = (room - len(rules)) // (rounds - done)
+        share = (room - len(rules) + 1) // 2
         if len(frequent) > share:
             frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[:share]])
         if not len(frequent):

@@ -232,8 +232,10 @@ def score_documents(docs: DataFrame, vocabulary: str, vocabulary_size: int = 50_
     One row per input row: doc_id, n_tokens, log_likelihood and per_token (their
     quotient; higher means more like the corpus).  Null and empty texts have no
     tokens, a sum of 0 and no quotient.  Counts and network come from all
-    documents.  ``vocabulary_size`` may be at most 65,536.
+    documents.  Ids are kept in 16 bits, so ``vocabulary_size`` may be at most 65,536.
     """
+    if vocabulary_size > 1 << 16:
+        raise ValueError("vocabulary_size may be at most 65,536")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(vocabulary)

@@ -119,7 +119,7 @@ def linked(sets: list[bytes], percent: int) -> list[tuple[int, int]]:
     row, column = row[shared], np.cumsum(counts > 1)[column[shared]] - 1
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(sets), len(sets)))
     for low in range(0, int((counts > 1).sum()), 4096):
         inside = slice(*np.searchsorted(column, [low, low + 4096]))
         held = np.zeros((len(sets), int(column[inside][-1]) - low + 1), np.float32)
@@ -218,6 +218,7 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     Rows without doc_id stay, as no result can name them; of rows that repeat
     both doc_id and text, one stays.
     """
-    kept = near_duplicates(docs, words, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.where("doc_id is not null").join(stored(kept, "kept"), docs["doc_id"].cast("long") == F.col("kept_id"), "left_semi")
+    kept = near_duplicates(docs, words, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id"))
+    kept = stored(kept.distinct(), "kept")
+    named = docs.where("doc_id is not null").join(kept, docs["doc_id"].cast("long") == kept["kept_id"], "left_semi")
     return named.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))

@@ -18,14 +18,16 @@ ROUNDS = 5
 """Each round shifts both halves, so this is a network of ten Feistel rounds."""
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-KEYWORD = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?"
-SECRET = rf"\b(?:AKIA|ASIA)[A-Z0-9]{{16}}\b|\b{KEYWORD}[A-Za-z0-9+/_-]{{8,256}}"
+KEYWORD = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+VALUE = r"(?:(?<=\")[^\"\s]{4,}+|(?<=')[^'\s]{4,}+|(?<![\"'])(?:[^\"'\s]{8,}+|(?=[^\"'\s]*[0-9])[^\"'\s]{4,}+))"
+"""A secret behind its keyword: up to the closing quote or white space, however long."""
+SECRET = rf"\b(?:AKIA|ASIA)[A-Z0-9]{{16}}\b|\b{KEYWORD}{VALUE}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d[./]\d{4})(?![\d/-])"
 NUMBER = r"(?<![\d.-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = (
     r"(?<![\d+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-    r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\d-]|\.\d)"
 )
 CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])"
 VALUES = "|".join((EMAIL, SECRET, ADDRESS, DATE, NUMBER, PHONE, CARD))
@@ -138,7 +140,7 @@ def pseudonym(value: Column, key: str) -> Column:
     kept = F.regexp_extract(value, KEPT, 0)
     name = F.substring_index(value, "@", 1)
     return (
-        F.when(value.contains("@"), F.concat(permuted_text(name, key, "name"), value.substr(F.length(name) + 1, F.length(value))))
+        F.when(value.rlike(f"^(?:{EMAIL})$"), F.concat(permuted_text(name, key, "name"), value.substr(F.length(name) + 1, F.length(value))))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(f"^(?:{CARD})$"), _card(value, key))
@@ -146,7 +148,7 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
-def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, count: str | None = "n_pseudonyms") -> DataFrame:
     """Replace personal data in ``text`` by pseudonyms of the same format.
 
     Covers e-mail names, phone numbers, payment cards (with a valid check digit),
@@ -155,18 +157,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     ``key`` can undo it, so keep it secret, and out of logs too: Spark redacts
     plans by ``spark.redaction.string.regex``.
 
-    All columns and rows stay; a column n_pseudonyms (values replaced) is added
-    or overwritten.  Null texts stay null, texts without such data unchanged.
+    All columns and rows stay; a column named ``count`` (values replaced) is added
+    or overwritten, unless it is None.  Null texts stay null, texts without such data unchanged.
     """
     text = F.col("text").cast("string")
     values = F.regexp_extract_all(text, F.lit(VALUES), F.lit(0))
-    rows = docs.withColumn("n_pseudonyms", F.when(text.rlike("[0-9@=:]"), F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))))
-    found = F.col("n_pseudonyms")
+    pairs = F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+    name = "_found_" + "_".join(docs.columns)
+    rows, found = docs.withColumn(name, F.when(text.rlike("[0-9@=:]"), pairs)), F.col(f"`{name}`")
     parts = F.zip_with(F.split(text, VALUES, -1), found["new"], lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     changed = F.size(F.filter(found, lambda x: x["old"] != x["new"]))
-    return rows.withColumns(
-        {
-            "text": F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text),
-            "n_pseudonyms": F.when(found.isNull(), 0).otherwise(changed),
-        }
-    )
+    made = {"text": F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text)}
+    if count:
+        made[count] = F.when(found.isNull(), 0).otherwise(changed)
+    return rows.withColumns(made).drop(name)

@@ -32,7 +32,7 @@ from netusage.llm.components import components
 from netusage.llm.tokens import encoder, vocabulary
 
 DOCS = "doc_id long, text string, component_id string, ids string"
-ODD = [None, "", " \n\t ", "one", "One", "one  two", "a\n\nb  c ", "don't stop, 3rd Übung!\n", "x" * 50_000, "漢字 😀 end"]
+ODD = [None, "", " \n\t ", "one", "One", "one  two", "a\n\nb  c ", "don't stop, 3rd Übung!\n", "x" * 50_000, "漢字 😀 end", "a <|endoftext|> b"]
 
 
 def words(seed: int, n: int, of: int = 4000) -> str:
@@ -55,7 +55,6 @@ def empty(spark):
 
 def plain_ids(text: str | None) -> np.ndarray:
     tokenizer = Tokenizer.from_file(vocabulary())
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
@@ -145,7 +144,9 @@ def test_near_duplicates(spark, docs, empty, monkeypatch, size):
     assert near_duplicates.near_duplicates(empty, size).count() == 0
     kept = near_duplicates.keep_one(docs, size)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id > 9").collect()) == [10, 12]
+    assert sorted(r.doc_id for r in kept.where("doc_id > 10").collect()) == [11, 13]
+    named = docs.select("*", F.lit(0).alias("kept_id"), F.lit(0).alias("class_id"))
+    assert near_duplicates.keep_one(named, size).columns == named.columns
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -166,6 +167,28 @@ def test_main_text(spark):
     assert main_text.extract(page) == f"{long}{long}".strip()
 
 
+@pytest.mark.parametrize(
+    ("old", "new"),
+    [
+        ("<body>", '<body class="single has-sidebar">'),
+        ("<article>", '<article class="post social-issues">'),
+        ("<footer>.*?</footer>", ""),
+        ("<footer>.*?</footer>|<nav>.*?</nav>|<header.*?</header>|<div class=.cookie.*?</div>|<aside>.*?</aside>", ""),
+        ("<(/?)article>", r"<\1div>"),
+        ("<footer>(.*?)</footer>", r'<div id="site-footer">\1</div>'),
+    ],
+)
+def test_main_text_does_not_depend_on_names_or_menus(old, new):
+    page = re.sub("<p>Ti.</p>", f"<p>{words(5, 40)}</p>", PAGE)
+    assert words(5, 40) in main_text.extract(page)
+    assert main_text.extract(re.sub(old, new, page, flags=re.DOTALL)) == main_text.extract(page)
+
+
+def test_main_text_of_a_single_paragraph():
+    for page in ("<p>Only this.</p>", "<html><body class=widget><main><p>Only this.</p></main></body></html>", "Only this."):
+        assert main_text.extract(page) == "Only this."
+
+
 def test_archive(spark, tmp_path):
     page = "<p>é" + "x" * 2500
     rows = [(1, "http://a b", page), (7, "u", page), (3, None, page), (4, "u", "<p>"), (5, "u", "<p>"), (6, "u", None), (None, "u", page)]
@@ -218,6 +241,25 @@ def test_pseudonyms(spark, docs, empty):
     assert pseudonyms.pseudonymise(empty, "k").count() == 0
 
 
+@pytest.mark.parametrize(
+    "secret",
+    [
+        "555-123-4567", "555.123.4567", "api-key: a8Fk2Lq9Zx", 'password="P@ssw0rd!x"', "token=abcDEF12.ghiJKL34.mnoPQR56",
+        "secret='x9!y'", "passwd: ab12", "token = " + "Ab1" * 300,
+    ],
+)
+def test_whole_secrets_are_replaced(spark, secret):
+    text = f"use {secret} now"
+    made = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k", count=None).first().text
+    shape = lambda t: re.sub(r"\d", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", t)))
+    keyword = re.match(r"(?:[a-z-]+[:= ]+[\"']?)?", secret)[0]
+    value = re.match(r"[^\"' ]+", secret[len(keyword) :])[0]
+    assert value not in made and shape(made) == shape(text) and keyword in made
+    hidden = made[len("use " + keyword) :]
+    changed = [a != b for a, b in zip(hidden, value) if a.isalnum()]
+    assert sum(changed) > len(changed) / 2
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.sql("select explode(sequence(date'1900-01-01', date'2099-12-31')) as day").selectExpr("cast(day as string) as text")
     made = pseudonyms.pseudonymise(days, "k")
@@ -317,3 +359,20 @@ def test_pipeline(spark):
     packed = corpus_pipeline.run(spark, folder)
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert 100 < len(ids) < spark.read.parquet(f"{folder}/documents.parquet").count()
+
+
+def test_pipeline_with_odd_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    good = [(i, words(i, 60 + i).capitalize() + ".", 1, 7) for i in range(40)]
+    odd = [(100, None, 0, 7), (101, "", 0, 7), (102, " ", 0, 7), (None, words(7, 50), 0, 7), (3, good[3][1], 0, 7), (103, good[4][1], 0, 7)]
+    schema = "doc_id long, text string, n_pseudonyms int, kept_id int"
+    benchmark = spark.createDataFrame([(1, " ".join(good[5][1].split()[10:40])), (2, None)], "item_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    for name, rows in (("some", good + odd), ("none", [])):
+        for table, frame in (("documents", spark.createDataFrame(rows, schema)), ("benchmark", benchmark), ("labels", labels)):
+            frame.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+    ids = [r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/some").where("start = 0").collect()]
+    kept = [i for i in ids if i is not None and i < 100]
+    assert sorted(kept) == [i for i in range(40) if i != 5] and 103 not in ids
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
