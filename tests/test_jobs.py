@@ -286,7 +286,7 @@ def test_archive_published_as_a_topic(spark, sf0001, tmp_path):
     from netusage.plans.batch import archive_topic_replay
     from netusage.schema import EVENT_FIELDS
 
-    topic = archive_topic_replay(spark, sf0001).cache()
+    topic = archive_topic_replay(spark, sf0001)
     events = spark.read.parquet(f"{sf0001}/usage_events.parquet")
     assert lost_offsets(topic, topic.limit(0)).count() == 0 and topic.agg(F.min("offset")).first()[0] == 0
     decoded = decode_messages(topic.withColumnRenamed("timestamp", "arrival"), keep=["partition", "offset", "arrival"])
@@ -310,7 +310,7 @@ def test_forecasts_use_only_what_was_loaded_before(spark, sf001):
     from netusage.operators.quality import deduplicate_events
 
     weights = spark.read.parquet(f"{sf001}/traffic_weights.parquet").where("dimension = 'region'").select("value")
-    events = deduplicate_events(spark.read.parquet(f"{sf001}/usage_events.parquet")).cache()
+    events = deduplicate_events(spark.read.parquet(f"{sf001}/usage_events.parquet"))
     found = hourly_forecast(events, weights).toPandas()
     assert len(found) == 24 * 24 * 10 and found.forecast.min() >= 0
     past = found[found.events.notna()]
