@@ -66,11 +66,18 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarr
     kind, width = (np.uint32, 16) if first_rule < SYMBOLS else (np.uint64, 32)
     symbols, rules, lengths = ids.astype(kind), np.empty((0, 2), kind), np.empty(0, np.uint64)
     room = max(SYMBOLS - first_rule, 0) or SYMBOLS
+    # Once all frequent pairs are replaced, only pairs with a symbol from ``new`` on can be frequent.
+    new = 0
     while len(symbols) > 1 and len(rules) < room:
         pairs = (symbols[:-1] << kind(width)) | symbols[1:]
+        at = np.flatnonzero((symbols[:-1] >= new) | (symbols[1:] >= new)) if new else None
+        pairs = pairs if at is None else pairs[at]
+        if not len(pairs):
+            break
         places, firsts, counts = runs(pairs)
         frequent = np.flatnonzero(counts >= least)
         share = (room - len(rules) + 1) // 2
+        new = 0 if len(frequent) > share else first_rule + len(rules)
         if len(frequent) > share:
             frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[:share]])
         if not len(frequent):
@@ -81,12 +88,14 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarr
         rank = np.empty(len(pairs), np.int32)
         rank[places] = np.repeat(ranks, counts)
         hits = np.flatnonzero(rank >= 0)
+        rank = rank[hits]
+        hits = hits if at is None else at[hits]
         # Of hits that overlap, every other one is replaced.
         begins = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
         order = np.arange(len(hits)) - np.repeat(begins, np.diff(begins, append=len(hits)))
-        hits = hits[order % 2 == 0]
+        hits, rank = hits[order % 2 == 0], rank[order % 2 == 0]
         left, right = found >> kind(width), found & kind((1 << width) - 1)
-        symbols[hits] = rank[hits].astype(kind) + kind(first_rule + len(rules))
+        symbols[hits] = rank.astype(kind) + kind(first_rule + len(rules))
         symbols = np.delete(symbols, hits + 1)
         known = np.concatenate([lengths, [np.uint64(1)]]).astype(np.uint64)
         of = lambda side: known[np.where(side >= first_rule, side.astype(np.int64) - first_rule, len(known) - 1)]
