@@ -208,17 +208,35 @@ def test_archive(spark, tmp_path):
         warc.read_archive(chunks.where("not (record_id = '<urn:page:7>' and chunk = 1)")).collect()
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("scale", [1, 256, 10**6])
+def test_nearest_vectors(spark, monkeypatch, scale):
+    monkeypatch.setattr(vector_search, "VECTORS", 50)
+    monkeypatch.setattr(vector_search, "QUERIES", 3)
     random_vectors = np.random.default_rng(2).normal(0, 0.3, (300, 8))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(random_vectors)]
-    rows += [(300, rows[3][1]), (301, rows[3][1]), (400, None), (450, [float("nan")] * 8), (500, [None] * 8), (None, rows[1][1]), (550, [1.0])]
-    got = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
-    whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in rows[:302]}
+    rows += [(i, rows[3][1]) for i in range(300, 320)]
+    whole = {i: np.floor(scale * np.array(v)).astype(int) for i, v in rows}
+    rows += [(400, None), (450, [float("nan")] * 8), (500, [None] * 8), (None, rows[1][1]), (550, [1.0]), (600, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest(table, F.col("vec_id") % 50 == 0, scale=scale)
     want = set()
-    for q in range(0, 302, 50):
+    for q in range(0, 320, 50):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         want |= {(q, k + 1, i, -score) for k, (score, i) in enumerate(best)}
     assert {tuple(r) for r in got.collect()} == want
+    assert vector_search.nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_cells_bound_scores_and_leave_few_vectors_open(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.floor(rng.normal(0, 1e5, (2000, 16))).astype(np.int64)
+    steps, cells = vector_search.quantise(vectors)
+    below, above = vector_search.bounds(vectors[:40], steps, cells)
+    exact = vectors[:40] @ vectors.T
+    assert (below <= exact).all() and (exact <= above).all() and steps.min() > 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    left = vector_search.left_open(table, table.where("vec_id < 40"), 5).count()
+    assert 40 * 5 <= left < 40 * 100
 
 
 def test_pseudonyms(spark, docs, empty):
