@@ -16,7 +16,7 @@ their batch's watermark on the batch number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netusage.functions.time import minute_start
@@ -28,7 +28,8 @@ DEFAULT_DELAY_SECONDS = 120
 WINDOW_SECONDS = 60
 
 
-def _batch_of(arrival: str, trigger_seconds: int):
+def arrival_batch(arrival: str, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> Column:
+    """Number of the micro-batch that reads a record arriving at ``arrival``."""
     m = F.unix_micros(F.col(arrival))
     size = trigger_seconds * 1_000_000
     return ((m - F.pmod(m, F.lit(size))) / F.lit(size)).cast("long")
@@ -36,7 +37,7 @@ def _batch_of(arrival: str, trigger_seconds: int):
 
 def batch_maxima(events: DataFrame, arrival: str = "arrival", trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> DataFrame:
     """(batch, batch_max): the latest event time of every arrival batch holding usable events."""
-    return events.groupBy(_batch_of(arrival, trigger_seconds).alias("batch")).agg(F.max("timestamp").alias("batch_max"))
+    return events.groupBy(arrival_batch(arrival, trigger_seconds).alias("batch")).agg(F.max("timestamp").alias("batch_max"))
 
 
 def carried_maxima(maxima: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def classify_lateness(
         maxima = maxima.unionByName(earlier).groupBy("batch").agg(F.max("batch_max").alias("batch_max"))
     batch_watermarks(maxima, trigger_seconds, delay_seconds).write.parquet(path)
     marks = events.sparkSession.read.parquet(path)
-    tagged = events.withColumn("batch", _batch_of(arrival, trigger_seconds)).join(marks, "batch")
+    tagged = events.withColumn("batch", arrival_batch(arrival, trigger_seconds)).join(marks, "batch")
     window_start = minute_start("timestamp")
     window_end = window_start + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
     late = F.coalesce(window_end <= F.col("watermark"), F.lit(False))
