@@ -17,7 +17,8 @@ FEATURES = ("length", "upper", "symbols", "stops", "digits", "word_length", "rep
 UPPER, LOWER, DIGITS = (np.frombuffer(x, np.uint8) for x in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789"))
 STOPS, SYMBOLS = (np.frombuffer(x, np.uint8) for x in (b".,;:?", b"!#$%&*+/<=>@[\\]^_`{|}~"))
 PLAIN = {"size": 120, "words": 20, "upper": 2, "lower": 100, "stops": 2}
-"""Counts of twenty words of plain prose.  Every text gets them on top, so that a few words make no extreme rates."""
+"""Counts of twenty words of plain prose.  Every text gets them on top, so that a few words make no extreme rates.
+Of 2 to 160 words, twenty gave the least log loss in cross-validation within the documents that are not held out."""
 
 
 def statistics(text: bytes) -> list[float]:
