@@ -1,8 +1,9 @@
 """Web archive records kept as a table of chunks.
 
-A record is one or more rows of (record_id, chunk).  Row 0 carries the record's
-WARC and HTTP headers; each row carries a slice of the payload and the SHA-1 of
-the payload up to its end.  The header and the slices in order, closed by two
+A record is one or more rows of (record_id, copy, chunk).  Chunk 0 carries the
+record's WARC and HTTP headers; each chunk carries a slice of the payload, the
+SHA-1 of the payload up to its end, and one over the digests of all slices so
+far, which tells their order without their bytes.  The header and the slices in order, closed by two
 line ends, are the record of a WARC 1.1 file.
 """
 
@@ -21,11 +22,13 @@ from netusage.llm.common import stored, to_batches
 CHUNKS = pa.schema(
     [
         ("record_id", pa.string()),
+        ("copy", pa.int64()),
         ("chunk", pa.int32()),
         ("header", pa.binary()),
         ("data", pa.binary()),
         ("data_sha1", pa.string()),
         ("payload_sha1", pa.string()),
+        ("order_sha1", pa.string()),
     ]
 )
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -60,7 +63,10 @@ def write_archive(pages: DataFrame, path: str, least_shared: int = 1000, chunk_b
     payloads of ``least_shared`` bytes or more, the one with the largest page_id
     is the response and the others revisit it.  Rows that repeat that page_id
     are responses too; a row without page_id is one only where no other has the
-    payload.  A payload is sliced where it is read, ``chunk_bytes`` at a time.
+    payload.  ``copy`` tells records of one page_id apart.  An empty table gives an empty archive.
+
+    Spark slices each payload; the digests are carried from slice to slice, so
+    no Python worker holds more than a few slices of ``chunk_bytes``.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
@@ -71,55 +77,64 @@ def write_archive(pages: DataFrame, path: str, least_shared: int = 1000, chunk_b
     rows = rows.join(shared, "sha1", "left").withColumn("revisit", revisit)
     date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    data = rows.withColumns({"data": F.when(F.col("revisit"), F.lit(b"")).otherwise(F.col("payload")), "copy": F.monotonically_increasing_id()})
+    last = F.greatest(F.ceil(F.length("data") / chunk_bytes) - 1, F.lit(0)).cast("int")
+    slices = data.withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
+    part = F.substring("data", F.col("chunk") * chunk_bytes + 1, F.lit(chunk_bytes))
+    slices = slices.select("page_id", "url", "size", "sha1", "first", "revisit", "copy", "chunk", part.alias("data"))
+
+    def seal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chunks():
+            payload = order = None
             for batch in batches:
-                columns = (batch[c] for c in ("page_id", "url", "payload", "size", "sha1", "first", "revisit"))
-                for page_id, url, payload, size, sha1, first, revisit in zip(*columns, strict=True):
-                    again = revisit.as_py()
-                    head = header(page_id.as_py(), url.as_py(), size.as_py(), sha1.as_py(), first.as_py(), again, date)
-                    data, so_far = memoryview(b"" if again else payload.as_buffer()), hashlib.sha1()
-                    for chunk, start in enumerate(range(0, max(len(data), 1), chunk_bytes)):
-                        part = bytes(data[start : start + chunk_bytes])
-                        so_far.update(part)
-                        yield record_name(page_id.as_py()), chunk, None if chunk else head, part, hashlib.sha1(part).hexdigest(), so_far.hexdigest()
+                for page_id, url, size, sha1, first, revisit, copy, chunk, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    head = None
+                    if chunk == 0:  # the slices of a record follow each other
+                        payload, order = hashlib.sha1(), hashlib.sha1()
+                        head = header(page_id, url, size, sha1, first, revisit, date)
+                    own = hashlib.sha1(part).hexdigest()
+                    payload.update(part)
+                    order.update(own.encode())
+                    yield record_name(page_id), copy, chunk, head, part, own, payload.hexdigest(), order.hexdigest()
 
         yield from to_batches(chunks(), CHUNKS)
 
-    columns = "record_id string, chunk int, header binary, data binary, data_sha1 string, payload_sha1 string"
-    rows.mapInArrow(cut, columns).write.parquet(path)
+    columns = "record_id string, copy long, chunk int, header binary, data binary, data_sha1 string, payload_sha1 string, order_sha1 string"
+    slices.mapInArrow(seal, columns).write.parquet(path)
 
 
 def read_archive(chunks: DataFrame) -> DataFrame:
     """One row per record of a written archive, checked against its digests.
 
     Columns: page_id, payload_bytes, payload_digest (of the full payload, also
-    for revisits), record_type, refers_to and url.  A damaged or missing chunk
-    fails the read.
+    for revisits), record_type, refers_to and url.  A damaged, missing or
+    misplaced chunk fails the read.
     """
     intact = F.sha1("data") == F.col("data_sha1")
     slices = chunks.select(
-        "record_id",
-        "chunk",
+        "record_id", "copy", "chunk", "payload_sha1", "order_sha1",
         F.col("header").cast("string").alias("header"),
         F.length("data").alias("bytes"),
-        F.when(intact, F.col("payload_sha1")).otherwise(F.raise_error(F.concat(F.lit("damaged chunk of "), "record_id"))).alias("so_far"),
+        F.when(intact, F.col("data_sha1")).otherwise(F.raise_error(F.concat(F.lit("damaged chunk of "), "record_id"))).alias("own"),
     )
-    records = slices.groupBy("record_id").agg(
-        F.collect_list("header").alias("headers"), F.sum("bytes").alias("stored"), F.max_by("so_far", "chunk").alias("digest")
+    records = slices.groupBy("record_id", "copy").agg(
+        F.max("header").alias("header"),
+        F.sum("bytes").alias("stored"),
+        F.max_by("payload_sha1", "chunk").alias("digest"),
+        F.max_by("order_sha1", "chunk").alias("order"),
+        F.array_sort(F.collect_list(F.struct("chunk", "own"))).alias("parts"),
     )
-    # Repeated input rows share a record_id: each has a header of its own, and equal chunks.
-    one = records.select(F.explode("headers").alias("header"), F.size("headers").alias("copies"), "stored", "digest")
     field = lambda pattern: F.nullif(F.regexp_extract("header", pattern, 1), F.lit(""))
-    one = one.select(
+    one = records.select(
         field(r"WARC-Record-ID: <urn:page:(-?\d+)>").cast("long").alias("page_id"),
         field(r"HTTP/1.1 200 OK\r\n[^\r]*\r\nContent-Length: (\d+)").cast("long").alias("payload_bytes"),
         field(r"WARC-Payload-Digest: sha1:(\w+)").alias("payload_digest"),
         field(r"WARC-Type: (\w+)").alias("record_type"),
         field(r"WARC-Refers-To: <urn:page:(-?\d+)>").cast("long").alias("refers_to"),
         field(r"WARC-Target-URI: ([^\r]*)").alias("url"),
-        "copies", "stored", "digest",
+        "stored", "digest",
+        (F.sha1(F.array_join("parts.own", "").cast("binary")) == F.col("order")).alias("ordered"),
     )
-    whole = F.expr("record_type = 'revisit' or copies > 1 or (stored = payload_bytes and digest = payload_digest)")
-    checked = F.when(whole, F.col("payload_digest")).otherwise(F.raise_error(F.lit("a record lacks chunks")))
-    return one.withColumn("payload_digest", checked).drop("copies", "stored", "digest")
+    whole = F.expr("ordered and (record_type = 'revisit' or (stored = payload_bytes and digest = payload_digest))")
+    checked = F.when(whole, F.col("payload_digest")).otherwise(F.raise_error(F.lit("a record lacks chunks or has them out of order")))
+    return one.withColumn("payload_digest", checked).drop("stored", "digest", "ordered")

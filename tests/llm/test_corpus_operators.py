@@ -206,6 +206,15 @@ def test_archive(spark, tmp_path):
     assert b"".join([whole[0].header, *(r.data for r in whole)]).endswith(b"\r\n\r\n" + page.encode())
     with pytest.raises(Exception, match="lacks chunks"):
         warc.read_archive(chunks.where("not (record_id = '<urn:page:7>' and chunk = 1)")).collect()
+    swapped = F.expr("if(record_id = '<urn:page:7>' and chunk < 2, 1 - chunk, chunk)")
+    for damaged in (chunks.withColumn("chunk", swapped), chunks.where("not (record_id = '<urn:page:7>' and chunk = 0)")):
+        with pytest.raises(Exception, match="out of order"):
+            warc.read_archive(damaged).collect()
+
+
+def test_archive_of_no_pages(spark, tmp_path):
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/w")
+    assert warc.read_archive(spark.read.parquet(f"{tmp_path}/w")).count() == 0
 
 
 @pytest.mark.parametrize("scale", [1, 256, 10**6])
