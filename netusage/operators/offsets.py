@@ -63,16 +63,34 @@ def lost_offsets(messages: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def _stretch(offset: str = "offset"):
-    return F.floor(F.col(offset) / F.lit(STRETCH))
+def _stretch():
+    return F.floor(F.col("offset") / F.lit(STRETCH))
 
 
 def held_ranges(records: DataFrame) -> DataFrame:
-    """The offsets that ``records`` hold, as unbroken ranges that end with each stretch at the latest."""
-    places = records.select(*RECORD_PLACE, _stretch().alias("stretch"))
-    nth = F.dense_rank().over(Window.partitionBy("topic", "partition", "stretch").orderBy("offset"))
-    runs = places.withColumn("run", F.col("offset") - nth).groupBy("topic", "partition", "stretch", "run")
-    return runs.agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")).drop("run")
+    """The offsets that ``records`` hold, as unbroken ranges that end with each stretch at the latest.
+
+    Every task first notes its offsets as bits, 64 to a number, so the window
+    sorts runs of offsets instead of single ones.
+    """
+    placed = records.withColumn("place", F.col("offset") % STRETCH % 64)
+    words = placed.groupBy("topic", "partition", _stretch().alias("stretch"), (F.col("offset") - F.col("place")).alias("base"))
+    noted = words.agg(F.expr("bit_or(shiftleft(1L, int(place)))").alias("bits"))
+    # A run begins at a bit without one below it and ends at a bit without one above it; most numbers are full.
+    offsets = lambda ends: F.expr(
+        f"transform(filter(if(bits = -1, array(0, 63), sequence(0, 63)), i -> getbit(bits & ~{ends}, i) = 1), i -> base + i)"
+    )
+    runs = noted.select(
+        "topic",
+        "partition",
+        "stretch",
+        offsets("shiftleft(bits, 1)").alias("first_offset"),
+        offsets("shiftrightunsigned(bits, 1)").alias("last_offset"),
+    ).select("topic", "partition", "stretch", F.inline(F.arrays_zip("first_offset", "last_offset")))
+    stretch = Window.partitionBy("topic", "partition", "stretch").orderBy("first_offset")
+    held = F.sum(F.col("last_offset") - F.col("first_offset") + 1).over(stretch)
+    joined = runs.withColumn("run", F.col("last_offset") - held).groupBy("topic", "partition", "stretch", "run")
+    return joined.agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")).drop("run")
 
 
 def unseen_records(messages: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def _ranges(spark: SparkSession, folder: str) -> DataFrame:
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], RANGES_SCHEMA)
+        # The limit tells Spark that there are no rows: it then plans no join with them.
+        return spark.createDataFrame([], RANGES_SCHEMA).limit(0)
 
 
 def load_dump(spark: SparkSession, messages: DataFrame, folder: str, table_path: str) -> list[dt.date]:
@@ -67,7 +68,7 @@ def load_dump(spark: SparkSession, messages: DataFrame, folder: str, table_path:
     days = sorted(r.event_date for r in added.where("event_date IS NOT NULL").select("event_date").distinct().collect())
     counted = records.join(ranges.select("load").distinct(), "load", "left_semi").unionByName(added)
     replace_days(daily_stats(window_metrics(counted.where(F.col("event_date").isin(days)))), table_path)
-    held_ranges(added).withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(f"{folder}/offset_ranges")
+    held_ranges(added).withColumn("load", F.lit(load)).hint("rebalance").write.mode("append").parquet(f"{folder}/offset_ranges")
     log.info("refreshed %d days", len(days))
     return days
 

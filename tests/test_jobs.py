@@ -325,6 +325,26 @@ def test_forecasts_use_only_what_was_loaded_before(spark, sf001):
     assert same(earlier) == same(found) and len(same(found)) == 240
 
 
+def test_held_ranges_sort_runs_of_offsets(spark, monkeypatch):
+    from netusage.operators import offsets
+
+    monkeypatch.setattr(offsets, "STRETCH", 150)
+    kept = [o for o in range(1000) if o % 97 and not 400 < o < 470]
+    records = spark.createDataFrame([("made up", p, o) for p in (0, 1) for o in [*kept, 5]], "topic string, partition int, offset long")
+    want = []
+    for o in kept:
+        if want and want[-1][2] == o - 1 and o % 150:
+            want[-1][2] = o
+        else:
+            want.append([o // 150, o, o])
+    ranges = offsets.held_ranges(records)
+    got = sorted((r.partition, r.stretch, r.first_offset, r.last_offset) for r in ranges.collect())
+    assert got == [(p, *x) for p in (0, 1) for x in want]
+    # Single offsets are gathered before the window, so no task has to sort them all.
+    plan = ranges._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_or" in plan[plan.index("Window") :]
+
+
 def test_lost_offsets_are_found_across_stretches(spark, monkeypatch):
     from netusage.operators import offsets
     from tests.helpers import ts
