@@ -122,13 +122,19 @@ def read_range(shard: dict, start: int, stop: int) -> np.ndarray:
     rules = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2)
     first_rule, width = shard["first_rule"], "<u2" if shard["first_rule"] + len(rules) <= SYMBOLS else "<u4"
     symbols = np.frombuffer(shard["symbols"], width)
-    lengths = np.ones(len(symbols), np.int64)
-    inner = symbols >= first_rule
-    lengths[inner] = np.frombuffer(shard["rule_lengths"], "<u4")[symbols[inner].astype(np.int64) - first_rule]
-    ends = np.cumsum(lengths)
+    sizes = np.concatenate([np.ones(first_rule, np.int64), np.frombuffer(shard["rule_lengths"], "<u4")])
+    ends = np.cumsum(sizes[symbols])
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     before = int(ends[low - 1]) if low else 0
-    return expand(symbols[low:high], rules, first_rule)[start - before : stop - before]
+    # Each symbol is expanded once, then copied to all its places.
+    symbols, ends = symbols[low:high], ends[low:high] - before
+    used = np.flatnonzero(np.bincount(symbols))
+    begins = np.zeros(len(sizes), np.int64)
+    begins[used] = np.cumsum(sizes[used]) - sizes[used]
+    lengths = sizes[symbols]
+    places = np.repeat(begins[symbols] - ends + lengths, lengths)
+    places += np.arange(len(places))
+    return expand(used, rules, first_rule)[places[start - before : stop - before]]
 
 
 def write_shards(

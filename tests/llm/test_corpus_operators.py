@@ -106,6 +106,15 @@ def test_grammar_ranges(first_rule):
         assert (grammar.read_range(shard, start, stop) == ids[start:stop]).all()
 
 
+def test_reading_expands_each_symbol_once(monkeypatch):
+    ids, expand, expanded = np.tile(np.arange(40, dtype="<u4"), 100), grammar.expand, []
+    rules, lengths, symbols = grammar.compress(ids, 60)
+    shard = {"rules": rules.tobytes(), "rule_lengths": lengths.tobytes(), "symbols": symbols.tobytes(), "first_rule": 60}
+    monkeypatch.setattr(grammar, "expand", lambda symbols, *more: expanded.extend(symbols) or expand(symbols, *more))
+    assert (grammar.read_range(shard, 0, len(ids)) == ids).all()
+    assert len(expanded) == len(set(expanded)) < len(symbols)
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = dict(components(spark.createDataFrame(chain, "a long, b long")).collect())
