@@ -35,13 +35,16 @@ STEP = 2048
 
 @dataclasses.dataclass
 class Choices:
-    """Class of every id, and the decisions that lead to the id within its class.
+    """Embedding row and class of every id, and the decisions that lead to the id within its class.
+
+    ``rows`` ends with the row of -1, the outside of a document.
 
     Decisions of id x are ``nodes[first[x] : first[x] + steps[x]]``, each with the
     side (1 or -1) that x is on.  ``odds`` has the log odds of side 1 by corpus
     counts, so that a decision that has learnt nothing gives every id its share.
     """
 
+    rows: np.ndarray
     classes: np.ndarray
     first: np.ndarray
     steps: np.ndarray
@@ -74,14 +77,19 @@ class Choices:
             at = above[at]
         ids, nodes, sides = (np.concatenate(x) for x in zip(*found, strict=True)) if found else np.zeros((3, 0), int)
         steps, order = np.bincount(ids, minlength=size), np.argsort(ids, kind="stable")
-        return cls(classes, np.cumsum(steps) - steps, steps, nodes[order], sides[order], np.array(odds, np.float32))
+        rows = np.append(np.arange(size) % (ROWS - 1) + 1, 0)
+        return cls(rows, classes, np.cumsum(steps) - steps, steps.astype(np.int16), nodes[order], sides[order], np.array(odds, np.float32))
+
+    def path(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """Nodes and sides of all decisions of ``tokens``, which come by falling number of decisions.
 
-    def path(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All decisions of ``tokens``: whose each is (an index), its node and side."""
-        steps = self.steps[tokens]
-        owner = np.repeat(np.arange(len(tokens)), steps)
-        places = np.arange(len(owner)) + np.repeat(self.first[tokens] - np.cumsum(steps) + steps, steps)
-        return owner, self.nodes[places], self.sides[places]
+        First the first decision of every token that has one, then all second ones
+        and so on; the list says how many tokens have each.
+        """
+        first, steps = self.first.take(tokens), np.bincount(self.steps.take(tokens))
+        many = (len(tokens) - np.cumsum(steps)[:-1]).tolist()
+        places = np.concatenate([first[:0], *(first[:m] + i for i, m in enumerate(many))])
+        return self.nodes.take(places), self.sides.take(places), many
 
 
 def start(known: Choices) -> dict[str, np.ndarray]:
@@ -91,51 +99,79 @@ def start(known: Choices) -> dict[str, np.ndarray]:
     zeros = lambda *shape: np.zeros(shape, np.float32)
     return {
         "embed": normal(ROWS, HIDDEN), "near": np.ones((len(OFFSETS), HIDDEN), np.float32), "bias": zeros(HIDDEN),
-        "out": normal(HIDDEN, CLASSES), "lean": zeros(CLASSES),
-        "turn": np.concatenate([zeros(len(known.odds), HIDDEN), known.odds[:, None]], axis=1),
+        "out": np.concatenate([normal(HIDDEN, CLASSES), zeros(1, CLASSES)]),
+        "turn": zeros(len(known.odds), HIDDEN), "odds": known.odds.copy(),
     }
 
 
 @dataclasses.dataclass
 class Pass:
-    """What the network makes of a run of ids: ``logs`` has log P of each token, the rest is for training."""
+    """What the network makes of a run of ids: ``logs`` has log P of each token, the rest is for training.
+
+    ``embedded``, ``units`` (the hidden layer and a row of ones) and ``chances``
+    have a column per place, which keeps numpy's inner loops long.  ``inside`` lists
+    the places of tokens by falling number of decisions.
+    """
 
     rows: np.ndarray
     embedded: np.ndarray
     inside: np.ndarray
-    hidden: np.ndarray
+    units: np.ndarray
     classes: np.ndarray
     chances: np.ndarray
-    owner: np.ndarray
+    total: np.ndarray
+    many: list[int]
     nodes: np.ndarray
+    repeated: np.ndarray
+    turns: np.ndarray
     wrong: np.ndarray
     logs: np.ndarray
 
 
 def forward(p: dict[str, np.ndarray], known: Choices, ids: np.ndarray) -> Pass:
     """Predict the tokens of ``ids``, which has -1 between documents and ``MARGIN`` more ids on both sides."""
-    rows = np.where(ids < 0, 0, ids % (ROWS - 1) + 1)
-    embedded, n = p["embed"][rows], len(ids) - 2 * MARGIN
+    rows, n = known.rows.take(ids, mode="wrap"), len(ids) - 2 * MARGIN
+    embedded = np.ascontiguousarray(p["embed"].take(rows, axis=0).T)
+    units = np.ones((HIDDEN + 1, n), np.float32)
+    hidden, part = units[:-1], np.empty((HIDDEN, n), np.float32)
+    hidden[:] = p["bias"][:, None]
+    for near, offset in zip(p["near"], OFFSETS, strict=True):
+        hidden += np.multiply(embedded[:, MARGIN + offset : MARGIN + offset + n], near[:, None], out=part)
+    np.tanh(hidden, out=hidden)
+    chances = p["out"].T @ units
+    chances -= chances.max(axis=0)
     inside = np.flatnonzero(ids[MARGIN : MARGIN + n] >= 0)
-    tokens = ids[MARGIN + inside]
-    hidden = np.tanh(sum(embedded[MARGIN + o : MARGIN + o + n] * w for o, w in zip(OFFSETS, p["near"], strict=True)) + p["bias"])[inside]
-    chances = hidden @ p["out"] + p["lean"]
-    chances -= chances.max(axis=1, keepdims=True)
-    classes, each = known.classes[tokens], np.arange(len(tokens))
-    logs = chances[each, classes]
+    order = np.argsort(-known.steps.take(ids.take(MARGIN + inside)), kind="stable")
+    inside = inside.take(order)
+    tokens = ids.take(MARGIN + inside)
+    classes = known.classes.take(tokens)
+    found = chances[classes, inside].astype(np.float64)
     np.exp(chances, out=chances)
-    total = chances.sum(axis=1, keepdims=True)
-    chances /= total
-    owner, nodes, sides = known.path(tokens)
-    turns = p["turn"][nodes]
-    agree = sides * (np.einsum("nh,nh->n", hidden[owner], turns[:, :-1]) + turns[:, -1])
-    miss = 1 / (1 + np.exp(agree))
-    logs = logs - np.log(total[:, 0]) + np.bincount(owner, np.minimum(agree, 0) - np.log1p(np.exp(-np.abs(agree))), len(tokens))
-    return Pass(rows, embedded, inside, hidden, classes, chances, owner, nodes, -sides * miss, logs)
+    total = chances.sum(axis=0)
+    found -= np.log(total.take(inside))
+    nodes, sides, many = known.path(tokens)
+    places = np.concatenate([inside[:0], *(inside[:m] for m in many)])
+    repeated, turns = np.ascontiguousarray(hidden.T).take(places, axis=0), p["turn"].take(nodes, axis=0)
+    agree = sides * (np.einsum("nh,nh->n", repeated, turns) + p["odds"].take(nodes))
+    add_steps(found, np.minimum(agree, 0) - np.log1p(np.exp(-np.abs(agree))), many)
+    logs = np.empty_like(found)
+    logs[order] = found
+    wrong = -sides / (1 + np.exp(agree))
+    return Pass(rows, embedded, inside, units, classes, chances, total, many, nodes, repeated, turns, wrong, logs)
+
+
+def add_steps(sums: np.ndarray, values: np.ndarray, many: list[int]) -> None:
+    """Add to each token of ``sums`` the ``values`` of its decisions, in the order of ``Choices.path``."""
+    begin = 0
+    for m in many:
+        sums[:m] += values[begin : begin + m]
+        begin += m
 
 
 def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each of ``values`` to its row of ``table``; a row may come several times."""
+    # Two neighbouring floats add up as one complex number, in half as many steps.
+    table, values = table.view(np.complex64), values.view(np.complex64)
     width = table.shape[1]
     np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).reshape(-1), values.reshape(-1))
 
@@ -143,31 +179,32 @@ def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 def learn(p: dict[str, np.ndarray], known: Choices, ids: np.ndarray, rate: float) -> None:
     """One step of gradient descent on all tokens of ``ids``, given as for ``forward``."""
     f = forward(p, known, ids)
-    n = len(f.classes)
+    n, hidden = len(f.inside), f.units[:-1]
     if not n:
         return
-    wrong = f.chances
-    wrong[np.arange(n), f.classes] -= 1
-    wrong /= n
-    back = wrong @ p["out"].T
-    add_rows(back, f.owner, p["turn"][f.nodes, :-1] * (f.wrong / n)[:, None])
-    inner = np.zeros((len(ids) - 2 * MARGIN, HIDDEN), np.float32)
-    inner[f.inside] = back * (1 - f.hidden**2)
-    p["out"] -= rate * (f.hidden.T @ wrong)
-    p["lean"] -= rate * wrong.sum(axis=0)
-    p["bias"] -= rate * inner.sum(axis=0)
+    # Errors of the classes times ``total``: dividing what they are multiplied with takes fewer steps.
+    wrong, total, share = f.chances, f.total.take(f.inside), np.zeros_like(f.total)
+    wrong[f.classes, f.inside] -= total
+    share[f.inside] = 1 / (total * n)
+    turned, back = np.zeros((n, HIDDEN), np.float32), np.zeros((len(share), HIDDEN), np.float32)
+    add_steps(turned, f.turns * (f.wrong / n)[:, None], f.many)
+    back[f.inside] = turned
+    inner = np.ascontiguousarray((wrong.T @ p["out"][:-1].T).T)
+    inner *= share
+    inner += back.T
+    inner *= 1 - hidden**2
+    p["out"] -= rate * (wrong @ (f.units * share).T).T
+    p["bias"] -= rate * inner.sum(axis=1)
     # Rare decisions move by a fixed part of their error each time, frequent ones by their mean error.
-    times = np.bincount(f.nodes, minlength=1)[f.nodes]
-    moves = np.empty((len(times), HIDDEN + 1), np.float32)
-    moves[:, -1] = -f.wrong * rate * np.minimum(0.06, 0.6 / times)
-    np.multiply(f.hidden[f.owner], moves[:, -1:], out=moves[:, :-1])
-    add_rows(p["turn"], f.nodes, moves)
-    spread = np.zeros_like(f.embedded)
+    moves = -f.wrong * rate * np.minimum(0.06, 0.6 / np.bincount(f.nodes, minlength=1).take(f.nodes)).astype(np.float32)
+    np.add.at(p["odds"], f.nodes, moves)
+    add_rows(p["turn"], f.nodes, f.repeated * moves[:, None])
+    spread, moved = np.zeros_like(f.embedded), np.empty_like(inner)
     for near, offset in zip(p["near"], OFFSETS, strict=True):
-        part = slice(MARGIN + offset, MARGIN + offset + len(inner))
-        spread[part] += inner * near
-        near -= rate * np.einsum("nh,nh->h", inner, f.embedded[part])
-    add_rows(p["embed"], f.rows, -8 * rate * spread)
+        part = slice(MARGIN + offset, MARGIN + offset + inner.shape[1])
+        spread[:, part] += np.multiply(inner, near[:, None], out=moved)
+        near -= rate * np.einsum("hn,hn->h", inner, f.embedded[:, part])
+    add_rows(p["embed"], f.rows, np.ascontiguousarray(spread.T) * np.float32(-8 * rate))
 
 
 def spans(stream: np.ndarray, size: int) -> list[np.ndarray]:
@@ -211,7 +248,7 @@ def train(ids: DataFrame, shared: Broadcast[Choices], rate: float = 0.5) -> dict
             met += np.bincount(stream[stream >= 0], minlength=len(met))
         weights = {name: np.full(values.size, met.sum()) for name, values in p.items()}
         turns = np.bincount(known.nodes, np.repeat(met, known.steps), len(p["turn"])).astype(np.int64)
-        weights["turn"] = np.repeat(turns, HIDDEN + 1)
+        weights |= {"turn": np.repeat(turns, HIDDEN), "odds": turns}
         values, tokens = (np.concatenate([x[name].ravel() for name in p]) for x in (p, weights))
         places = np.flatnonzero(tokens)
         columns = [places.astype(np.int32), values[places], tokens[places]]

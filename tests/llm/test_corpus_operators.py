@@ -350,6 +350,27 @@ def test_language_model(spark, stored_documents, docs, empty):
     assert language_model.score_documents(empty, vocabulary()).count() == 0
 
 
+def test_language_model_by_hand():
+    """Each token's chance from plain loops over its neighbours, classes and decisions."""
+    pick = np.random.default_rng(3)
+    known = language_model.Choices.of(pick.integers(0, 50, 900).astype(float))
+    ids = np.concatenate([[-1, -1], pick.integers(0, 900, 60), [-1, -1], pick.integers(0, 900, 5), [-1, -1]])
+    p = language_model.start(known)
+    for _ in range(3):
+        language_model.learn(p, known, ids, 0.5)
+    expected = []
+    for i in np.flatnonzero(ids >= 0):
+        near = [p["embed"][ids[i + o] % (language_model.ROWS - 1) + 1 if ids[i + o] >= 0 else 0] for o in language_model.OFFSETS]
+        hidden = np.tanh(sum(e * w for e, w in zip(near, p["near"], strict=True)) + p["bias"])
+        classes = np.exp(np.append(hidden, 1) @ p["out"])
+        log = np.log(classes[known.classes[ids[i]]] / classes.sum())
+        for at in range(known.first[ids[i]], known.first[ids[i]] + known.steps[ids[i]]):
+            node = known.nodes[at]
+            log -= np.log1p(np.exp(-known.sides[at] * (hidden @ p["turn"][node] + p["odds"][node])))
+        expected.append(log)
+    assert language_model.forward(p, known, ids).logs == pytest.approx(expected, abs=1e-4)
+
+
 def test_language_model_predicts_within_a_class(monkeypatch):
     """With one class for all ids, only the decisions within it can tell which id fits its neighbours."""
     monkeypatch.setattr(language_model, "CLASSES", 1)
