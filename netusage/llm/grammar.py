@@ -47,7 +47,7 @@ def runs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keyed = pairs.astype(np.uint64) << np.uint64(32)
         keyed |= np.arange(len(pairs), dtype=np.uint64)
         keyed.sort()
-        places, ordered = keyed.astype(np.uint32), (keyed >> np.uint64(32)).astype(np.uint32)
+        places, ordered = (keyed & np.uint64(0xFFFFFFFF)).view(np.int64), keyed >> np.uint64(32)
     else:
         places = np.argsort(pairs, kind="stable")
         ordered = pairs[places]
@@ -55,6 +55,15 @@ def runs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, firsts, np.diff(firsts, append=len(pairs))
 
 
+def maybe_frequent(pairs: np.ndarray, least: int) -> np.ndarray:
+    """Places of all pairs that occur ``least`` times, and of a few others: those whose hash is as frequent."""
+    # A few pairs to a hash keep the table of counts small, which matters more than the pairs let through.
+    bits, width = min(max(len(pairs).bit_length() - 2, 8), 24), 8 * pairs.itemsize
+    factor = 0x9E3779B97F4A7C15 >> (64 - width) | 1
+    hashes = ((pairs * pairs.dtype.type(factor)) >> pairs.dtype.type(width - bits)).astype(np.int64)
+    return np.flatnonzero((np.bincount(hashes) >= least).take(hashes))
+
+
 def compress(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (pairs of symbols), ids behind each rule's symbol, and the shortened sequence.
 
@@ -70,8 +79,8 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarr
     new = 0
     while len(symbols) > 1 and len(rules) < room:
         pairs = (symbols[:-1] << kind(width)) | symbols[1:]
-        at = np.flatnonzero((symbols[:-1] >= new) | (symbols[1:] >= new)) if new else None
-        pairs = pairs if at is None else pairs[at]
+        at = np.flatnonzero((symbols[:-1] >= new) | (symbols[1:] >= new)) if new else maybe_frequent(pairs, least)
+        pairs = pairs.take(at)
         if not len(pairs):
             break
         places, firsts, counts = runs(pairs)
@@ -88,15 +97,17 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarr
         rank = np.empty(len(pairs), np.int32)
         rank[places] = np.repeat(ranks, counts)
         hits = np.flatnonzero(rank >= 0)
-        rank = rank[hits]
-        hits = hits if at is None else at[hits]
+        rank, hits = rank.take(hits), at.take(hits)
         # Of hits that overlap, every other one is replaced.
         begins = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
         order = np.arange(len(hits)) - np.repeat(begins, np.diff(begins, append=len(hits)))
-        hits, rank = hits[order % 2 == 0], rank[order % 2 == 0]
+        replaced = np.flatnonzero((order & 1) == 0)
+        hits, rank = hits.take(replaced), rank.take(replaced)
         left, right = found >> kind(width), found & kind((1 << width) - 1)
         symbols[hits] = rank.astype(kind) + kind(first_rule + len(rules))
-        symbols = np.delete(symbols, hits + 1)
+        left_over = np.ones(len(symbols), bool)
+        left_over[hits + 1] = False
+        symbols = symbols.take(np.flatnonzero(left_over))
         known = np.concatenate([lengths, [np.uint64(1)]]).astype(np.uint64)
         of = lambda side: known[np.where(side >= first_rule, side.astype(np.int64) - first_rule, len(known) - 1)]
         lengths = np.concatenate([lengths, of(left) + of(right)])

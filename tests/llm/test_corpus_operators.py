@@ -106,6 +106,22 @@ def test_grammar_ranges(first_rule):
         assert (grammar.read_range(shard, start, stop) == ids[start:stop]).all()
 
 
+def test_rare_pairs_are_not_sorted(monkeypatch):
+    """Only pairs that may be frequent are worth sorting, and no frequent one is missed."""
+    pick, runs, ordered = np.random.default_rng(2), grammar.runs, []
+    ids = pick.integers(0, 50_000, 40_000).astype("<u4")
+    ids[:4000] = np.tile(np.arange(4), 1000)
+    monkeypatch.setattr(grammar, "runs", lambda pairs: ordered.append(len(pairs)) or runs(pairs))
+    rules, _, symbols = grammar.compress(ids, 50_257)
+    assert {(0, 1), (2, 3)} <= set(map(tuple, rules.tolist())) and len(symbols) < 36_100
+    assert ordered[0] < len(ids) / 2
+    for kind in (np.uint32, np.uint64):
+        pairs = pick.zipf(1.3, 30_000).clip(0, 1 << 31).astype(kind)
+        values, counts = np.unique(pairs, return_counts=True)
+        frequent = np.flatnonzero(np.isin(pairs, values[counts >= 8]))
+        assert np.isin(frequent, grammar.maybe_frequent(pairs, 8)).all()
+
+
 def test_reading_expands_each_symbol_once(monkeypatch):
     ids, expand, expanded = np.tile(np.arange(40, dtype="<u4"), 100), grammar.expand, []
     rules, lengths, symbols = grammar.compress(ids, 60)
