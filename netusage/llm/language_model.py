@@ -10,6 +10,7 @@ depends on the hidden layer too.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import heapq
 from collections.abc import Iterator
 
@@ -27,8 +28,8 @@ MARGIN = max(OFFSETS)
 ROWS, HIDDEN, CLASSES = 4096, 16, 64
 """Embedding rows (ids share them; row 0 stands for the outside of a document), hidden units, token classes."""
 
-SLICE = 32_768
-"""Tokens scored at once; bounds the memory of a task."""
+SLICE = 4096
+"""Tokens scored at once; few enough that a task uses the same memory again instead of asking for more each time."""
 STEP = 2048
 """Neighbouring tokens that one step of training learns from."""
 
@@ -106,58 +107,69 @@ def start(known: Choices) -> dict[str, np.ndarray]:
 
 @dataclasses.dataclass
 class Pass:
-    """What the network makes of a run of ids: ``logs`` has log P of each token, the rest is for training.
+    """What the network makes of a run of ids.
 
-    ``embedded``, ``units`` (the hidden layer and a row of ones) and ``chances``
-    have a column per place, which keeps numpy's inner loops long.  ``inside`` lists
-    the places of tokens by falling number of decisions.
+    ``embedded`` and ``units`` (the hidden layer and a row of ones) have a column
+    per id, which keeps numpy's inner loops long.  ``inside`` lists the columns of
+    tokens by falling number of decisions; ``agree`` has the log odds of each
+    decision's right side.
     """
 
+    out: np.ndarray
     rows: np.ndarray
+    classes: np.ndarray
     embedded: np.ndarray
-    inside: np.ndarray
     units: np.ndarray
-    classes: np.ndarray
-    chances: np.ndarray
-    total: np.ndarray
+    inside: np.ndarray
     many: list[int]
     nodes: np.ndarray
+    sides: np.ndarray
     repeated: np.ndarray
     turns: np.ndarray
-    wrong: np.ndarray
-    logs: np.ndarray
+    agree: np.ndarray
+
+    def class_chances(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For every column, e to the score of each class, and their sum.
+
+        Then where the column's own class stands in the flat array, and its score.
+        """
+        scores = self.out.T @ self.units
+        # The hidden layer is within -1 and 1, so the weights bound the scores.
+        if np.abs(self.out).sum(axis=0).max() > 40:
+            scores -= scores.max(axis=0)
+        own = self.classes * len(self.rows) + np.arange(len(self.rows))
+        fit = scores.reshape(-1).take(own)
+        np.exp(scores, out=scores)
+        return scores, scores.sum(axis=0), own, fit
+
+    @property
+    def logs(self) -> np.ndarray:
+        """log P of each token."""
+        _, total, _, fit = self.class_chances()
+        found = fit.take(self.inside).astype(np.float64) - np.log(total.take(self.inside))
+        add_steps(found, np.minimum(self.agree, 0) - np.log1p(np.exp(-np.abs(self.agree))), self.many)
+        return found.take(np.argsort(self.inside))
 
 
 def forward(p: dict[str, np.ndarray], known: Choices, ids: np.ndarray) -> Pass:
     """Predict the tokens of ``ids``, which has -1 between documents and ``MARGIN`` more ids on both sides."""
-    rows, n = known.rows.take(ids, mode="wrap"), len(ids) - 2 * MARGIN
+    rows = known.rows.take(ids)
     embedded = np.ascontiguousarray(p["embed"].take(rows, axis=0).T)
-    units = np.ones((HIDDEN + 1, n), np.float32)
-    hidden, part = units[:-1], np.empty((HIDDEN, n), np.float32)
+    units = np.ones((HIDDEN + 1, len(ids)), np.float32)
+    hidden, part = units[:-1], np.empty_like(embedded)
     hidden[:] = p["bias"][:, None]
+    # One after the other in memory, rows shift as a whole; what crosses into the next stays within its margin.
+    whole = hidden.reshape(-1)[MARGIN:-MARGIN]
     for near, offset in zip(p["near"], OFFSETS, strict=True):
-        hidden += np.multiply(embedded[:, MARGIN + offset : MARGIN + offset + n], near[:, None], out=part)
+        whole += np.multiply(embedded, near[:, None], out=part).reshape(-1)[MARGIN + offset :][: len(whole)]
     np.tanh(hidden, out=hidden)
-    chances = p["out"].T @ units
-    chances -= chances.max(axis=0)
-    inside = np.flatnonzero(ids[MARGIN : MARGIN + n] >= 0)
-    order = np.argsort(-known.steps.take(ids.take(MARGIN + inside)), kind="stable")
-    inside = inside.take(order)
-    tokens = ids.take(MARGIN + inside)
-    classes = known.classes.take(tokens)
-    found = chances[classes, inside].astype(np.float64)
-    np.exp(chances, out=chances)
-    total = chances.sum(axis=0)
-    found -= np.log(total.take(inside))
-    nodes, sides, many = known.path(tokens)
+    inside = np.flatnonzero(ids[MARGIN:-MARGIN] >= 0) + MARGIN
+    inside = inside.take(np.argsort(-known.steps.take(ids.take(inside)), kind="stable"))
+    nodes, sides, many = known.path(ids.take(inside))
     places = np.concatenate([inside[:0], *(inside[:m] for m in many)])
     repeated, turns = np.ascontiguousarray(hidden.T).take(places, axis=0), p["turn"].take(nodes, axis=0)
     agree = sides * (np.einsum("nh,nh->n", repeated, turns) + p["odds"].take(nodes))
-    add_steps(found, np.minimum(agree, 0) - np.log1p(np.exp(-np.abs(agree))), many)
-    logs = np.empty_like(found)
-    logs[order] = found
-    wrong = -sides / (1 + np.exp(agree))
-    return Pass(rows, embedded, inside, units, classes, chances, total, many, nodes, repeated, turns, wrong, logs)
+    return Pass(p["out"], rows, known.classes.take(ids), embedded, units, inside, many, nodes, sides, repeated, turns, agree)
 
 
 def add_steps(sums: np.ndarray, values: np.ndarray, many: list[int]) -> None:
@@ -168,12 +180,17 @@ def add_steps(sums: np.ndarray, values: np.ndarray, many: list[int]) -> None:
         begin += m
 
 
+@functools.lru_cache(maxsize=2)
+def flat_places(rows: int, width: int) -> np.ndarray:
+    """Where the entries of each row stand in the flat table."""
+    return np.arange(rows * width).reshape(rows, width)
+
+
 def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each of ``values`` to its row of ``table``; a row may come several times."""
     # Two neighbouring floats add up as one complex number, in half as many steps.
     table, values = table.view(np.complex64), values.view(np.complex64)
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).reshape(-1), values.reshape(-1))
+    np.add.at(table.reshape(-1), flat_places(*table.shape).take(rows, axis=0).reshape(-1), values.reshape(-1))
 
 
 def learn(p: dict[str, np.ndarray], known: Choices, ids: np.ndarray, rate: float) -> None:
@@ -182,28 +199,32 @@ def learn(p: dict[str, np.ndarray], known: Choices, ids: np.ndarray, rate: float
     n, hidden = len(f.inside), f.units[:-1]
     if not n:
         return
-    # Errors of the classes times ``total``: dividing what they are multiplied with takes fewer steps.
-    wrong, total, share = f.chances, f.total.take(f.inside), np.zeros_like(f.total)
-    wrong[f.classes, f.inside] -= total
-    share[f.inside] = 1 / (total * n)
-    turned, back = np.zeros((n, HIDDEN), np.float32), np.zeros((len(share), HIDDEN), np.float32)
-    add_steps(turned, f.turns * (f.wrong / n)[:, None], f.many)
+    missed = -f.sides / (1 + np.exp(f.agree))
+    turned, back = np.zeros((n, HIDDEN), np.float32), np.zeros((len(ids), HIDDEN), np.float32)
+    add_steps(turned, f.turns * (missed / n)[:, None], f.many)
     back[f.inside] = turned
-    inner = np.ascontiguousarray((wrong.T @ p["out"][:-1].T).T)
-    inner *= share
-    inner += back.T
+    inner, share = np.ascontiguousarray(back.T), np.zeros(len(ids), np.float32)
+    share[f.inside] = 1 / n
+    # Errors of the classes times ``total``: dividing what they are multiplied with takes fewer steps.
+    wrong, total, own, _ = f.class_chances()
+    wrong.reshape(-1)[own] -= total
+    share /= total
+    part = p["out"][:-1] @ wrong
+    part *= share
+    inner += part
     inner *= 1 - hidden**2
     p["out"] -= rate * (wrong @ (f.units * share).T).T
     p["bias"] -= rate * inner.sum(axis=1)
     # Rare decisions move by a fixed part of their error each time, frequent ones by their mean error.
-    moves = -f.wrong * rate * np.minimum(0.06, 0.6 / np.bincount(f.nodes, minlength=1).take(f.nodes)).astype(np.float32)
+    moves = -missed * rate * np.minimum(0.06, 0.6 / np.bincount(f.nodes, minlength=1).take(f.nodes)).astype(np.float32)
     np.add.at(p["odds"], f.nodes, moves)
-    add_rows(p["turn"], f.nodes, f.repeated * moves[:, None])
-    spread, moved = np.zeros_like(f.embedded), np.empty_like(inner)
+    f.repeated *= moves[:, None]
+    add_rows(p["turn"], f.nodes, f.repeated)
+    spread, moved, size = np.zeros_like(f.embedded), np.empty_like(f.embedded), f.embedded.size - 2 * MARGIN
     for near, offset in zip(p["near"], OFFSETS, strict=True):
-        part = slice(MARGIN + offset, MARGIN + offset + inner.shape[1])
-        spread[:, part] += np.multiply(inner, near[:, None], out=moved)
-        near -= rate * np.einsum("hn,hn->h", inner, f.embedded[:, part])
+        np.multiply(inner, near[:, None], out=moved)
+        spread.reshape(-1)[MARGIN + offset :][:size] += moved.reshape(-1)[MARGIN:-MARGIN]
+        near -= rate * np.einsum("hn,hn->h", inner[:, MARGIN:-MARGIN], f.embedded[:, MARGIN + offset :][:, : len(ids) - 2 * MARGIN])
     add_rows(p["embed"], f.rows, np.ascontiguousarray(spread.T) * np.float32(-8 * rate))
 
 
@@ -221,7 +242,7 @@ def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarra
             names.append(doc_id.as_py())
             held.append(np.frombuffer(ids.as_buffer(), "<u2").astype(np.int64))
             filled += len(held[-1])
-            if filled >= 8 * SLICE or len(held) >= 10_000:
+            if filled >= 64 * SLICE or len(held) >= 10_000:
                 yield pack()
                 names, held, filled = [], [], 0
     if held:
@@ -286,7 +307,7 @@ def score_documents(docs: DataFrame, vocabulary: str, vocabulary_size: int = 50_
         seen = np.zeros(vocabulary_size, np.int64)
         for batch in batches:
             for x in batch["ids"]:
-                seen += np.bincount(np.frombuffer(x.as_buffer(), "<u2"), minlength=vocabulary_size)
+                np.add.at(seen, np.frombuffer(x.as_buffer(), "<u2"), 1)
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["id", "n"])
 

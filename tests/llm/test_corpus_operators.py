@@ -387,6 +387,20 @@ def test_language_model_by_hand():
     assert language_model.forward(p, known, ids).logs == pytest.approx(expected, abs=1e-4)
 
 
+def test_language_model_with_large_weights():
+    """What all classes have in common cancels out, also where e to that power is no single-precision number."""
+    pick, gap = np.random.default_rng(5), np.full(2, -1)
+    known = language_model.Choices.of(pick.integers(0, 50, 900).astype(float))
+    ids, p = np.concatenate([gap, pick.integers(0, 900, 60), gap]), language_model.start(known)
+    q = {name: values.copy() for name, values in p.items()}
+    q["out"][-1] += 100
+    assert language_model.forward(q, known, ids).logs == pytest.approx(language_model.forward(p, known, ids).logs, abs=1e-4)
+    for each in p, q:
+        language_model.learn(each, known, ids, 0.5)
+    q["out"][-1] -= 100
+    assert all(q[name] == pytest.approx(p[name], abs=1e-4) for name in p)
+
+
 def test_language_model_predicts_within_a_class(monkeypatch):
     """With one class for all ids, only the decisions within it can tell which id fits its neighbours."""
     monkeypatch.setattr(language_model, "CLASSES", 1)
